@@ -1,0 +1,149 @@
+"""Conjugate gradient for a system small enough for one task.
+
+A system whose matrix and vectors hold at most a bounded number of entries
+is solved inside one task with NumPy: the sparse product is a ``bincount``
+over the cells.  Spark still partitions the work (one group per system, many
+systems in parallel) and shuffles each system's cells to its task.  The
+recurrence, stopping rules and outputs are exactly those of the distributed
+solver in :mod:`lintab.plans.cg`; only the order of floating-point sums
+differs.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lintab.udf import ship_by_value
+
+ship_by_value(__name__)
+
+CONVERGED = "converged"
+MAX_ITERATIONS = "max_iterations"
+BREAKDOWN = "breakdown"
+
+# Row kinds of the grouped input.
+CELL, RHS, START, PARAMS = 0, 1, 2, 3
+
+GROUP_INPUT = "sid long, kind int, row_idx long, col_idx long, val double, tol double, max_iter int"
+OUTPUT = (
+    "part string, sid long, idx long, x double, status string, iterations int, "
+    "residual_sq double, alpha double, beta double"
+)
+
+
+def cg_arrays(rows, cols, vals, b_idx, b_val, x_idx, x_val, tol, max_iter):
+    """Run the recurrence on one system given as coordinate arrays.
+
+    Returns ``(keys, x, status, iterations, residual_sq, trace)`` where
+    ``trace`` lists ``(iteration, alpha, beta, residual_sq)`` per completed step.
+    """
+    keys = np.unique(np.concatenate([rows, cols, b_idx]))
+    n = keys.size
+    ri = np.searchsorted(keys, rows)
+    ci = np.searchsorted(keys, cols)
+
+    def product(v):
+        return np.bincount(ri, weights=vals * v[ci], minlength=n)
+
+    b = np.zeros(n)
+    b[np.searchsorted(keys, b_idx)] = b_val
+    x = np.zeros(n)
+    if x_idx.size:
+        pos = np.searchsorted(keys, x_idx)
+        inside = (pos < n) & (keys[np.minimum(pos, n - 1)] == x_idx)
+        x[pos[inside]] = x_val[inside]
+    r = b - product(x)
+    rr = float(r @ r)
+    trace = []
+    if not math.isfinite(rr):
+        return keys, x, BREAKDOWN, 0, rr, trace
+    if rr == 0.0:
+        return keys, x, CONVERGED, 0, rr, trace
+    if max_iter <= 0:
+        return keys, x, MAX_ITERATIONS, 0, rr, trace
+    p = r.copy()
+    k = 0
+    with np.errstate(all="ignore"):
+        while True:
+            ap = product(p)
+            pap = float(p @ ap)
+            alpha = rr / pap if pap != 0.0 else math.inf
+            if pap == 0.0 or not math.isfinite(alpha):
+                return keys, x, BREAKDOWN, k, rr, trace
+            r_new = r - alpha * ap
+            rr_new = float(r_new @ r_new)
+            beta = rr_new / rr
+            if not math.isfinite(rr_new) or not math.isfinite(beta):
+                return keys, x, BREAKDOWN, k, rr, trace
+            k += 1
+            x = x + alpha * p
+            r = r_new
+            trace.append((k, alpha, beta, rr_new))
+            if rr_new < tol:
+                return keys, x, CONVERGED, k, rr_new, trace
+            if k >= max_iter:
+                return keys, x, MAX_ITERATIONS, k, rr_new, trace
+            p = r + beta * p
+            rr = rr_new
+
+
+def _solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    sid = int(pdf["sid"].iloc[0])
+    kind = pdf["kind"].to_numpy()
+    cells = pdf[kind == CELL]
+    rhs = pdf[kind == RHS]
+    start = pdf[kind == START]
+    params = pdf[kind == PARAMS].iloc[0]
+    keys, x, status, iterations, residual_sq, trace = cg_arrays(
+        cells["row_idx"].to_numpy(dtype=np.int64),
+        cells["col_idx"].to_numpy(dtype=np.int64),
+        cells["val"].to_numpy(dtype=float),
+        rhs["row_idx"].to_numpy(dtype=np.int64),
+        rhs["val"].to_numpy(dtype=float),
+        start["row_idx"].to_numpy(dtype=np.int64),
+        start["val"].to_numpy(dtype=float),
+        float(params["tol"]),
+        int(params["max_iter"]),
+    )
+    solution = pd.DataFrame({"part": "solution", "sid": sid, "idx": keys, "x": x})
+    summary = pd.DataFrame(
+        {"part": ["status"], "sid": [sid], "status": [status], "iterations": [iterations], "residual_sq": [residual_sq]}
+    )
+    steps = pd.DataFrame(trace, columns=["iterations", "alpha", "beta", "residual_sq"])
+    steps.insert(0, "sid", sid)
+    steps.insert(0, "part", "trace")
+    out = pd.concat([solution, summary, steps], ignore_index=True)
+    for c in ("idx", "iterations"):
+        out[c] = out[c].astype("Int64")
+    return out[["part", "sid", "idx", "x", "status", "iterations", "residual_sq", "alpha", "beta"]]
+
+
+def tagged_rows(systems: DataFrame, a_sys: DataFrame, rhs: DataFrame, starts: DataFrame) -> DataFrame:
+    """Cells, right-hand sides, start vectors and parameters of systems as one table.
+
+    ``kind`` tells the rows apart; vector rows keep their index in ``row_idx``.
+    """
+    null_long = F.lit(None).cast("long")
+    null_double = F.lit(None).cast("double")
+    null_int = F.lit(None).cast("int")
+    return (
+        a_sys.select("sid", F.lit(CELL).alias("kind"), "row_idx", "col_idx", "val", null_double.alias("tol"), null_int.alias("max_iter"))
+        .union(rhs.select("sid", F.lit(RHS).alias("kind"), F.col("idx").alias("row_idx"), null_long, "val", null_double, null_int))
+        .union(starts.select("sid", F.lit(START).alias("kind"), F.col("idx").alias("row_idx"), null_long, "val", null_double, null_int))
+        .union(systems.select("sid", F.lit(PARAMS).alias("kind"), null_long, null_long, null_double, "tol", "max_iter"))
+    )
+
+
+def solve_locally(rows: DataFrame) -> DataFrame:
+    """Tagged rows (``part`` = solution, status or trace) for every system, one task each.
+
+    ``rows`` is the table of :func:`tagged_rows`.
+    """
+    return rows.select("sid", "kind", "row_idx", "col_idx", "val", "tol", "max_iter").groupBy("sid").applyInPandas(
+        _solve_group, OUTPUT
+    )
