@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lintab.functions.arith import as_column
 from lintab.functions.random import matrix_key, uniform_from_text, vector_key
-from lintab.operators.products import gram
+from lintab.operators.products import dense_gram
 
 DEFAULT_CHUNK = 1 << 16
 
@@ -118,8 +118,9 @@ def random_spd_matrices(
         (F.lit(None).cast("double") if scale is None else as_column(scale)).alias("_scale"),
         (F.lit(None).cast("double") if shift is None else as_column(shift)).alias("_shift"),
     )
-    m = random_matrices(specs, keys, n, draw_key)
-    g = gram(m, keys)
+    orders = specs.select(*keys, as_column(n).cast("bigint").alias("_order"))
+    m = random_matrices(specs, keys, n, draw_key).join(orders, list(keys), "inner")
+    g = dense_gram(m, "_order", keys)
     return g.join(F.broadcast(params), list(keys), "inner").select(
         *keys, "row_idx", "col_idx", _affine(F.col("val"), F.col("_scale"), F.col("_shift")).alias("val")
     )

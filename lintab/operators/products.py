@@ -10,15 +10,21 @@ index makes much larger than the rest.
 Cost: the join emits one partial product per matching pair, that is
 ``sum_j (cells in column j of A) * (cells in row j of B)``.  Coordinate form
 suits sparse and tall-narrow matrices; a dense product of order ``n`` emits
-``n**3`` pairs.  For a chain write ``A·(B·x)``, never ``(A·B)·x``.
+``n**3`` pairs (:func:`dense_gram` multiplies dense tiles instead).  For a
+chain write ``A·(B·x)``, never ``(A·B)·x``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+
+from lintab.udf import ship_by_value
 
 
 def matvec(a: DataFrame, x: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -62,3 +68,71 @@ def gram(a: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         .agg(F.sum(F.col("_a") * F.col("_b")).alias("val"))
         .select(*keys, F.col("_a_row").alias("row_idx"), F.col("_b_row").alias("col_idx"), "val")
     )
+
+
+def _block_product(block: int, keys: Sequence[str]):
+    """Task code: one output block pair ``(lo, hi)`` of ``M·Mᵀ`` from inner block ``k``."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        lo, hi, k = (int(pdf[c].iat[0]) for c in ("_lo", "_hi", "_k"))
+        which = pdf["row_idx"].to_numpy() // block
+
+        def dense(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+            rows, pos = np.unique(part["row_idx"].to_numpy(), return_inverse=True)
+            d = np.zeros((len(rows), block))
+            np.add.at(d, (pos, part["col_idx"].to_numpy() - k * block), part["val"].to_numpy())
+            return rows, d
+
+        rows_a, a = dense(pdf[which == lo])
+        rows_b, b = dense(pdf[which == hi])
+        p = a @ b.T
+        i = np.repeat(rows_a, len(rows_b))
+        j = np.tile(rows_b, len(rows_a))
+        v = p.ravel()
+        if lo != hi:
+            i, j, v = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([v, v])
+        key_values = {c: np.full(len(v), pdf[c].iat[0]) for c in keys}
+        return pd.DataFrame({**key_values, "row_idx": i, "col_idx": j, "val": v})
+
+    return run
+
+
+def dense_gram(a: DataFrame, order: str, keys: Sequence[str] = (), block: int = 256) -> DataFrame:
+    """``A·Aᵀ`` of dense matrices by ``block × block`` tiles multiplied with NumPy.
+
+    ``a``: ``[*keys,] row_idx, col_idx, val`` with indices in ``0 .. n-1`` and
+    column ``order`` = ``n`` per key.  Every cell travels to the ``ceil(n / block)``
+    output tile pairs that need it, grouped by ``(row tile, row tile, inner
+    tile)``: a group holds at most ``2 * block**2`` cells whatever ``n`` is.
+    Each group gives one partial tile (mirrored for off-diagonal pairs), and a
+    keyed sum over inner tiles finishes the product.  Rows shuffled:
+    ``n**3 / block`` instead of the ``n**3`` pairs of :func:`gram`.
+    """
+    tiles = F.floor((F.col(order) + F.lit(block - 1)) / F.lit(block)).cast("bigint")
+    own = F.floor(F.col("row_idx") / F.lit(block)).cast("bigint")
+    spread = a.select(
+        *keys,
+        "row_idx",
+        "col_idx",
+        "val",
+        own.alias("_own"),
+        F.floor(F.col("col_idx") / F.lit(block)).cast("bigint").alias("_k"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1)).alias("_t"),
+    ).select(
+        *keys,
+        "row_idx",
+        "col_idx",
+        "val",
+        F.least("_own", "_t").alias("_lo"),
+        F.greatest("_own", "_t").alias("_hi"),
+        "_k",
+    )
+    key_fields = [f for f in a.schema.fields if f.name in keys]
+    schema = StructType(
+        [*key_fields, StructField("row_idx", LongType()), StructField("col_idx", LongType()), StructField("val", DoubleType())]
+    )
+    partial = spread.groupBy(*keys, "_lo", "_hi", "_k").applyInPandas(_block_product(block, list(keys)), schema)
+    return partial.groupBy(*keys, "row_idx", "col_idx").agg(F.sum("val").alias("val"))
+
+
+ship_by_value(__name__)
