@@ -157,7 +157,12 @@ def _solution(result) -> dict[int, float]:
 
 def test_distributed_iteration_with_hub_salting_equals_one_task_solve(spark):
     a, b, dense, bv = _laplacian(spark, 30, hub=True)
-    systems = spark.createDataFrame([(7, 0, 1e-12, 200)], "sid long, matrix_id long, tol double, max_iter int")
+    # A tolerance far from every r·r of the run, so round-off cannot move the stopping step.
+    *_, trace, _ = dense_cg(dense, bv, np.zeros(30), 0.0, 25)
+    rr = [t[3] for t in trace]
+    k = max(range(4, len(rr)), key=lambda i: rr[i - 1] / rr[i])
+    tol = math.sqrt(rr[k - 1] * rr[k])
+    systems = spark.createDataFrame([(7, 0, tol, 200)], "sid long, matrix_id long, tol double, max_iter int")
     cells = a.select(F.lit(0).cast("long").alias("matrix_id"), "*")
     rhs = b.select(F.lit(7).cast("long").alias("sid"), "*")
     local = cg_solve_many(systems, cells, rhs)
@@ -165,10 +170,10 @@ def test_distributed_iteration_with_hub_salting_equals_one_task_solve(spark):
     exact = np.linalg.solve(dense, bv)
     for result in (local, dist):
         x = _solution(result)
-        assert np.allclose([x[i] for i in range(30)], exact, rtol=1e-6, atol=1e-6)
+        assert np.allclose([x[i] for i in range(30)], exact, rtol=1e-4, atol=10 * math.sqrt(tol))
     s_local = local.status.collect()[0]
     s_dist = dist.status.collect()[0]
-    assert (s_local.status, s_local.iterations) == (s_dist.status, s_dist.iterations) == ("converged", s_dist.iterations)
+    assert (s_local.status, s_local.iterations) == (s_dist.status, s_dist.iterations) == ("converged", k + 1)
     t_local = local.trace.orderBy("iteration").toPandas()
     t_dist = dist.trace.orderBy("iteration").toPandas()
     # Salted partial sums add in another order; round-off then grows as the
