@@ -1,7 +1,7 @@
 """Declared schemas of the service's input tables.
 
 Every reader applies these schemas instead of inferring them, so a file that
-drifts from the contract fails at read time rather than producing wrong sums.
+drifts from the declared schema fails at read time rather than producing wrong sums.
 """
 
 from pyspark.sql.types import (
