@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lintab.llm.components import connected_components
-from lintab.llm.tables import map_rows, saved
+from lintab.llm.tables import map_columns, saved
 
 BITS = 64
 SEED = 42
@@ -42,12 +40,11 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, fingerprint`` (long) of every row of ``docs``, whole texts."""
 
-    def rows(read: Iterator[dict]) -> Iterator[tuple]:
-        for row in read:
-            yield row["doc_id"], fingerprint(row["text"], shingle_words)
+    def convert(read: dict[str, list]) -> dict:
+        return {"doc_id": read["doc_id"], "fingerprint": [fingerprint(text, shingle_words) for text in read["text"]]}
 
     slim = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return map_rows(slim, rows, "doc_id long, fingerprint long")
+    return map_columns(slim, convert, "doc_id long, fingerprint long")
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:

@@ -48,33 +48,18 @@ class WordHashes(dict):
         return value
 
 
-def map_rows(df: DataFrame, rows: Callable[[Iterator[dict]], Iterator[tuple]], schema: str, per_batch: int = 2000) -> DataFrame:
-    """Apply ``rows``, a generator over the partition's rows as dicts, and gather its tuples in Arrow batches."""
+def map_columns(df: DataFrame, convert: Callable[[dict[str, list]], dict], schema: str, rows: int = 256) -> DataFrame:
+    """Apply ``convert`` to the columns of ``rows`` rows at a time; it returns columns of any one length.
 
-    names = [part.split()[0] for part in schema.split(", ")]
-    types = [_ARROW[part.split()[1]] for part in schema.split(", ")]
+    Rows travel in Arrow batches; short slices bound what one call holds when texts are long.
+    """
+    fields = [part.split() for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def read() -> Iterator[dict]:
-            for batch in batches:
-                columns = batch.schema.names
-                for start in range(0, batch.num_rows, 256):
-                    part = batch.slice(start, 256)
-                    for values in zip(*(part.column(i).to_pylist() for i in range(len(columns)))):
-                        yield dict(zip(columns, values))
-
-        held: list[tuple] = []
-
-        def packed() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*held), types)], names=names)
-
-        for row in rows(read()):
-            held.append(row)
-            if len(held) >= per_batch:
-                yield packed()
-                held.clear()
-        if held:
-            yield packed()
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                made = convert(batch.slice(start, rows).to_pydict())
+                yield pa.record_batch([pa.array(made[name], _ARROW[kind]) for name, kind in fields], names=[name for name, _ in fields])
 
     return df.mapInArrow(run, schema)
 
