@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from lintab.llm.tables import WordHashes, map_columns, saved
+from lintab.llm.hashing import Fingerprints, word_hashes
+from lintab.llm.tables import map_columns, saved
 
 #: Words of the n-grams that decide a window's shard.
 ANCHOR_WORDS = 8
@@ -19,9 +20,6 @@ SHARD_WORDS = 50_000
 #: Anchors with more different segments than this are counted window by window.
 MAX_CONTEXTS = 500
 
-_FACTOR = 0x9E3779B97F4A7C15 | 3
-_INVERSE = pow(_FACTOR, -1, 1 << 64)
-
 
 class SuffixAutomaton:
     """Suffix automaton of several word sequences that knows how often each of their passages occurs."""
@@ -84,22 +82,7 @@ class SuffixAutomaton:
             yield length
 
 
-class _Powers:
-    """Powers of an odd factor modulo 2^64 and of its inverse, for hashes of any passage of a text."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            steps = np.full(2 * n, _FACTOR, np.uint64), np.full(2 * n, _INVERSE, np.uint64)
-            for step in steps:
-                step[0] = 1
-            self.up, self.down = (np.cumprod(step, dtype=np.uint64) for step in steps)
-        return self.up[:n], self.down[:n]
-
-
-def segments(hashes: np.ndarray, length: int, powers: _Powers) -> tuple[np.ndarray, ...]:
+def segments(hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Cut a text's windows of ``length`` words into segments: anchor, content hash, first window and number of windows.
 
     A window's anchor is the least hash among its n-grams, so equal windows have
@@ -109,11 +92,10 @@ def segments(hashes: np.ndarray, length: int, powers: _Powers) -> tuple[np.ndarr
     n = len(hashes)
     if n < length:
         return (np.zeros(0, np.int64),) * 4
-    up, down = powers.upto(n + 1)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[:n], dtype=np.uint64)))
+    prints = Fingerprints(hashes)
     gram = min(ANCHOR_WORDS, length)
-    least = (sums[gram:] - sums[:-gram]) * down[: n - gram + 1]
-    least = (least ^ (least >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    at = np.arange(n - gram + 1)
+    least = prints.of(at, at + gram)
     span, need = 1, length - gram + 1
     while span < need:
         step = min(span, need - span)
@@ -125,7 +107,7 @@ def segments(hashes: np.ndarray, length: int, powers: _Powers) -> tuple[np.ndarr
     if sizes.max() > MAX_WINDOWS:
         starts = np.concatenate([np.arange(a, a + size, MAX_WINDOWS) for a, size in zip(starts, sizes)])
         sizes = np.diff(np.concatenate((starts, [len(least)])))
-    content = (sums[starts + sizes + length - 1] - sums[starts]) * down[starts]
+    content = prints.of(starts, starts + sizes + length - 1)
     return least[starts].view(np.int64), content.view(np.int64), starts, sizes
 
 
@@ -134,15 +116,9 @@ def _text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("k1"), F.xxhash64(F.lit(1), text).alias("k2")]
 
 
-def _hashed(words: list[bytes], known: WordHashes) -> np.ndarray:
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-
-
 def _all_segments(texts: DataFrame, length: int) -> DataFrame:
-    known, powers = WordHashes(), _Powers()
-
     def convert(read: dict[str, list]) -> dict:
-        parts = [segments(_hashed(text.split(), known), length, powers) for text in read["text"]]
+        parts = [segments(word_hashes(text), length) for text in read["text"]]
         sizes = [len(p[0]) for p in parts]
         made = {name: np.concatenate([p[i] for p in parts]) for i, name in enumerate(("anchor", "content", "start", "windows"))}
         return made | {k: np.repeat(np.array(read[k], np.int64), sizes) for k in ("k1", "k2")}
@@ -152,12 +128,11 @@ def _all_segments(texts: DataFrame, length: int) -> DataFrame:
 
 def _contents(texts: DataFrame, length: int) -> DataFrame:
     """The word hashes of the segments listed in ``wanted``, eight bytes each."""
-    known = WordHashes()
 
     def convert(read: dict[str, list]) -> dict:
         made: dict[str, list] = {"anchor": [], "content": [], "times": [], "crowded": [], "words": []}
         for text, wanted in zip(read["text"], read["wanted"]):
-            hashes = _hashed(text.split(), known)
+            hashes = word_hashes(text)
             for s in wanted:
                 for name in ("anchor", "content", "times", "crowded"):
                     made[name].append(s[name])
@@ -201,15 +176,13 @@ def _matched(parts: DataFrame, length: int) -> DataFrame:
 
 def _counted(parts: DataFrame, length: int) -> DataFrame:
     """The same for anchors in very many different segments: every window is counted by its own hash, on any number of tasks."""
-    powers = _Powers()
 
     def convert(read: dict[str, list]) -> dict:
         made: dict[str, list] = {"anchor": [], "content": [], "times": [], "at": [], "window": []}
         for anchor, content, times, words in zip(read["anchor"], read["content"], read["times"], read["words"]):
             hashes = np.frombuffer(words, np.uint64)
-            up, down = powers.upto(len(hashes) + 1)
-            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[:-1], dtype=np.uint64)))
-            windows = ((sums[length:] - sums[:-length]) * down[: len(hashes) - length + 1]).view(np.int64)
+            at = np.arange(len(hashes) - length + 1)
+            windows = Fingerprints(hashes).of(at, at + length).view(np.int64)
             for name, value in (("anchor", anchor), ("content", content), ("times", times)):
                 made[name].extend([value] * len(windows))
             made["at"].extend(range(len(windows)))

@@ -1,4 +1,4 @@
-"""Small helpers shared by the corpus operators: saved tables, hashed words and Arrow maps."""
+"""Small helpers shared by the corpus operators: saved tables, words and Arrow maps."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lintab.session import new_work_dir
@@ -34,20 +33,6 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), f"[{SPACE}]+"), lambda w: w != "")
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered for up to ``limit`` words."""
-
-    def __init__(self, limit: int = 300_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
 def map_columns(df: DataFrame, convert: Callable[[dict[str, list]], dict], schema: str, rows: int = 256) -> DataFrame:
     """Apply ``convert`` to the columns of ``rows`` rows at a time; it returns columns of any one length.
 
