@@ -106,9 +106,8 @@ def mix(
 
     order = lambda key: F.xxhash64(F.lit(seed), F.col("epochs"), key)
     blocks = 1 + sum(r["n"] for r in totals) // 100_000
-    width = (1 << 64) // blocks + 1
     dealt = slim.join(F.broadcast(leaves), names).where("rest > 0").select(*names, "rest", "tokens", order(F.col("key")).alias("draw"))
-    dealt = dealt.withColumn("block", F.floor((F.col("draw").cast("decimal(20,0)") + F.lit(1 << 63).cast("decimal(20,0)")) / F.lit(width).cast("decimal(20,0)")))
+    dealt = dealt.withColumn("block", F.floor((F.col("draw").cast("double") / float(1 << 64) + 0.5) * blocks))
     sums = dealt.groupBy(*names, "block").agg(F.sum("tokens").alias("block_tokens"))
     before = Window.partitionBy(*names).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(*names, "block", F.coalesce(F.sum("block_tokens").over(before), F.lit(0)).alias("before"))

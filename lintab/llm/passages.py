@@ -210,8 +210,9 @@ def repeated_windows(docs: DataFrame, length: int, text_col: str = "text") -> Da
     found = saved(every.join(several, "anchor"), "segments")
 
     place = F.struct("k1", "k2", "start", "windows")
-    kinds = found.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(place).alias("place"))
-    contexts = kinds.groupBy("anchor").agg(F.count("*").alias("contexts")).where("contexts > 1")
+    # Both are saved so that the join below can split an anchor with very many contents.
+    kinds = saved(found.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(place).alias("place")), "contents")
+    contexts = saved(kinds.groupBy("anchor").agg(F.count("*").alias("contexts")).where("contexts > 1"), "contexts")
     mixed = kinds.join(contexts, "anchor").select("anchor", "content", "times", "place.*", (F.col("contexts") > MAX_CONTEXTS).alias("crowded"))
     wanted = mixed.groupBy("k1", "k2").agg(F.collect_list(F.struct("anchor", "content", "times", "start", "windows", "crowded")).alias("wanted"))
     parts = saved(_contents(texts.dropDuplicates(["k1", "k2"]).join(wanted, ["k1", "k2"]).select("text", "wanted"), length), "contents")

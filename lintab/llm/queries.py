@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lintab.llm import lines, passages, sharding, simhash
+from lintab.llm import classifier, likelihood, lines, mixing, nearest, passages, pieces, sharding, simhash
 from lintab.llm.tables import read_table
 
+#: Least score of a good document.
+GOOD = 0.7
+#: The mixture takes about a third from the crawl and shares the rest among the curated sources of each language.
+TARGET = mixing.Share(
+    children={
+        name: mixing.Share(weight, children={"en": mixing.Share(0.6), "de": mixing.Share(0.15), "fr": mixing.Share(0.15), "es": mixing.Share(0.1)}, default=0.05)
+        for name, weight in {"crawl": 0.35, "curated": 0.65}.items()
+    }
+)
+
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document belong to passages of 35 words or more that the corpus repeats, and a digest of the rest."""
@@ -29,3 +39,50 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's shard among 24, its place there, and its shard after one more is added."""
     placed = sharding.shard_documents(read_table(spark, base_dir, "documents"), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def document_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text statistics and the verdict of the likelihood ratio; documents marked good and not toxic are the trusted ones."""
+    trusted = read_table(spark, base_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+    return likelihood.judge_documents(read_table(spark, base_dir, "documents"), trusted)
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to the very text."""
+    return pieces.encode_documents(read_table(spark, base_dir, "documents"), pieces.Pieces.load(pieces.default_model()))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A quarter of the ids, whose labels no model learns from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def quality_model(spark: SparkSession, base_dir: str) -> classifier.FactorisationMachine:
+    """The classifier fitted on labelled documents that aren't held out."""
+    labels = read_table(spark, base_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    return classifier.fit_on_sample(read_table(spark, base_dir, "documents"), labels)
+
+
+def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's chance to be a good one, and the verdict at ``GOOD``."""
+    score = classifier.quality_score(quality_model(spark, base_dir), F.col("text"))
+    return read_table(spark, base_dir, "documents").select("doc_id", score.alias("score")).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the number of times that the mixture takes it."""
+    return mix_documents(read_table(spark, base_dir, "documents")).drop("text")
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    domain = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
+    return mixing.mix(docs, {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}, TARGET, budget_share=1.0, max_epochs=2)
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors with the greatest inner products with every fiftieth vector, in whole 256ths."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    usable = vectors.where(nearest.usable(F.col("embedding")))
+    whole = usable.select(F.col("vec_id").cast("long").alias("id"), F.transform("embedding", lambda v: F.floor(v.cast("double") * 256).cast("double")).alias("vector"))
+    best = nearest.top_k(whole, queries=F.col("id") % 50 == 0, k=5)
+    return best.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))

@@ -6,6 +6,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from lintab.llm.tables import let
+
 
 @dataclass(frozen=True)
 class Node:
@@ -41,26 +43,31 @@ def reweighted(tree: Node, weights: dict[int, float]) -> Node:
 
 
 def place(tree: Node, key: Column) -> Column:
-    """The shard of ``key`` (int): at each level the child whose weighted draw is best.
+    """The shard of ``key``: at each level the child whose weighted draw is best.
 
     A child's draw is -ln(u) / weight, with u from a hash of the key and the
     child's name, so children win in proportion to their weights, and a changed
     weight moves keys only into or out of the subtree that holds it.  Children
     of weight 0 get nothing.
     """
-    children = [c for c in tree.children if c.weight > 0]
-    if not children:
-        return F.lit(tree.shard)
-    below = [place(c, key) for c in children]
-    if len(children) == 1:
-        return below[0]
-    u = [(F.shiftrightunsigned(F.xxhash64(key, F.lit(c.name)), 11) + F.lit(0.5)) / F.lit(float(1 << 53)) for c in children]
-    draws = [-F.log(x) / F.lit(float(c.weight)) for x, c in zip(u, children)]
-    least = F.least(*draws)
-    chosen = F.when(draws[0] == least, below[0])
-    for draw, shard in zip(draws[1:], below[1:]):
-        chosen = chosen.when(draw == least, shard)
-    return chosen
+    inner, leaves, depth, level = {}, {}, 0, [tree]
+    while level:
+        inner |= {node.name: [c for c in node.children if c.weight > 0] for node in level if node.children}
+        leaves |= {node.name: node.shard for node in level if not node.children}
+        level = [c for node in level for c in node.children]
+        depth += bool(level)
+    member = lambda c: F.struct(F.lit(c.name).alias("name"), F.lit(float(c.weight)).alias("weight"))
+    children = F.create_map(*[x for name, below in inner.items() for x in (F.lit(name), F.array(*map(member, below)))]) if inner else None
+    shards = F.create_map(*[x for name, shard in leaves.items() for x in (F.lit(name), F.lit(shard))])
+
+    def draw(child: Column) -> Column:
+        u = (F.shiftrightunsigned(F.xxhash64(key, child["name"]), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+        return F.struct((-F.log(u) / child["weight"]).alias("draw"), child["name"].alias("name"))
+
+    node = F.lit(tree.name)
+    for _ in range(depth):
+        node = let(node, lambda at: F.coalesce(F.array_min(F.transform(F.try_element_at(children, at), draw))["name"], at))
+    return F.try_element_at(shards, node)
 
 
 def numbered(rows: DataFrame, group: str, order: list[str], block_rows: int = 100_000) -> DataFrame:

@@ -30,7 +30,13 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 
 def words_of(text: Column) -> Column:
     """The words of a text, none for a null one."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), f"[{SPACE}]+"), lambda w: w != "")
+    trimmed = F.trim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{SPACE}]+"))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` reads it inside a lambda."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def map_columns(df: DataFrame, convert: Callable[[dict[str, list]], dict], schema: str, rows: int = 256) -> DataFrame:
@@ -44,11 +50,15 @@ def map_columns(df: DataFrame, convert: Callable[[dict[str, list]], dict], schem
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 made = convert(batch.slice(start, rows).to_pydict())
-                yield pa.record_batch([pa.array(made[name], _ARROW[kind]) for name, kind in fields], names=[name for name, _ in fields])
+                yield pa.record_batch([_array(made[name], _ARROW[kind]) for name, kind in fields], names=[name for name, _ in fields])
 
     return df.mapInArrow(run, schema)
 
 
+def _array(values: object, kind: pa.DataType) -> pa.Array:
+    return values if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
 _ARROW = {
     "long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_(),
     "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64()), "array<float>": pa.list_(pa.float32()), "array<double>": pa.list_(pa.float64()),
