@@ -101,22 +101,22 @@ def mix(
     supply = {tuple(r[n] for n in names): r["tokens"] for r in totals}
     plan = plan_budget(supply, budget_share * sum(supply.values()), shares, max_epochs)
     rows = [(*leaf, plan[leaf] // max(1, have), plan[leaf] - plan[leaf] // max(1, have) * have) for leaf, have in supply.items()]
-    schema = ", ".join([*(f"{n} string" for n in names), "epochs long", "rest long"])
+    schema = ", ".join([*(f"{n} string" for n in names), "_epochs long", "_rest long"])
     leaves = docs.sparkSession.createDataFrame(rows, schema)
 
-    order = lambda key: F.xxhash64(F.lit(seed), F.col("epochs"), key)
+    order = lambda key: F.xxhash64(F.lit(seed), F.col("_epochs"), key)
     blocks = 1 + sum(r["n"] for r in totals) // 100_000
-    dealt = slim.join(F.broadcast(leaves), names).where("rest > 0").select(*names, "rest", "tokens", order(F.col("key")).alias("draw"))
+    dealt = slim.join(F.broadcast(leaves), names).where("_rest > 0").select(*names, "_rest", "tokens", order(F.col("key")).alias("draw"))
     dealt = dealt.withColumn("block", F.floor((F.col("draw").cast("double") / float(1 << 64) + 0.5) * blocks))
     sums = dealt.groupBy(*names, "block").agg(F.sum("tokens").alias("block_tokens"))
     before = Window.partitionBy(*names).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(*names, "block", F.coalesce(F.sum("block_tokens").over(before), F.lit(0)).alias("before"))
     upto = F.sum("tokens").over(Window.partitionBy(*names, "block").orderBy("draw").rangeBetween(Window.unboundedPreceding, 0))
-    cuts = dealt.join(sums, [*names, "block"]).withColumn("upto", F.col("before") + upto).where("upto <= rest").groupBy(*names).agg(F.max("draw").alias("cut"))
+    cuts = dealt.join(sums, [*names, "block"]).withColumn("upto", F.col("before") + upto).where("upto <= _rest").groupBy(*names).agg(F.max("draw").alias("_cut"))
     # One row for each leaf, of which there are MAX_LEAVES at most.
     leaves = F.broadcast(leaves.join(cuts, names, "left"))
 
     columns = [c for c in docs.columns if c not in (*names, "mix_tokens", "mix_copies")]
     tagged = docs.select(*columns, *leaf_cols, tokens.alias("mix_tokens"), key.alias("_key"))
-    copies = F.col("epochs") + F.when(order(F.col("_key")) <= F.col("cut"), 1).otherwise(0)
+    copies = F.col("_epochs") + F.when(order(F.col("_key")) <= F.col("_cut"), 1).otherwise(0)
     return tagged.join(leaves, names).select(*columns, *names, "mix_tokens", copies.cast("int").alias("mix_copies"))
