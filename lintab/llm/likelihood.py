@@ -46,7 +46,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     each bucket counts one occurrence more on either side, so none is zero.
     """
     marks = trusted.select(F.col(id_col).alias("_trusted_id")).where("_trusted_id IS NOT NULL").distinct().withColumn("trusted", F.lit(1))
-    marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(marks, F.col("_id") == F.col("_trusted_id"), "left")
+    # Trusted ids grow with the corpus, so they are joined by shuffling at every size, never broadcast.
+    marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(marks.hint("merge"), F.col("_id") == F.col("_trusted_id"), "left")
     hashes = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))
     counts = marked.select("trusted", F.explode(let(hashes, _grams)).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("good"))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").na.fill(0)
