@@ -90,7 +90,8 @@ def near_duplicate_classes(
     alone = first.join(classes, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
     )
-    return prints.join(alone, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Saved, so that the join can split a fingerprint that very many copies share.
+    return prints.join(saved(alone, "classes"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_class(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
