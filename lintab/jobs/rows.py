@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -91,59 +93,67 @@ def feature_cosine_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 # --- least squares --------------------------------------------------------
 
-_WEIGHTS_SCHEMA = "matrix_id long, j long, weight double"
+#: Rows of one block, which a single task factors.
+BLOCK_ROWS = 20_000
+#: Factors combined at a time.
+FAN_IN = 32
 
+_FACTOR_SCHEMA = "matrix_id long, block long, width int, n long, factor binary"
 
-def min_norm_solve(gram: np.ndarray, rhs: np.ndarray) -> np.ndarray:
-    """Minimum-length solution of the normal equations ``G·w = c``.
 
-    Features whose column is all zero (zero diagonal) get weight 0.  The rest
-    are solved by Cholesky when positive definite, otherwise through the
-    eigen-decomposition with eigenvalues below a relative ``1e-12`` dropped,
-    which is the pseudo-inverse and so gives the least-length minimizer.
-    """
-    k = gram.shape[0]
-    w = np.zeros(k)
-    live = np.flatnonzero(np.diag(gram) > 0)
-    if live.size == 0:
-        return w
-    g = gram[np.ix_(live, live)]
-    c = rhs[live]
-    try:
-        chol = np.linalg.cholesky(g)
-        cond = np.linalg.cond(g)
-        if not np.isfinite(cond) or cond > 1e12:
-            raise np.linalg.LinAlgError("nearly singular")
-        w[live] = np.linalg.solve(chol.T, np.linalg.solve(chol, c))
-    except np.linalg.LinAlgError:
-        evals, evecs = np.linalg.eigh(g)
-        keep = evals > evals.max() * 1e-12
-        w[live] = evecs[:, keep] @ ((evecs[:, keep].T @ c) / evals[keep])
-    return w
-
-
-def _solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    key = int(pdf["matrix_id"].iloc[0])
-    g_rows = pdf[pdf["part"] == "gram"]
-    r_rows = pdf[pdf["part"] == "rhs"]
-    k = int(max(g_rows["i"].max(), r_rows["i"].max()) + 1)
-    gram = np.zeros((k, k))
-    gram[g_rows["i"].to_numpy(dtype=int), g_rows["j"].to_numpy(dtype=int)] = g_rows["val"].to_numpy()
-    rhs = np.zeros(k)
-    rhs[r_rows["i"].to_numpy(dtype=int)] = r_rows["val"].to_numpy()
-    w = min_norm_solve(gram, rhs)
-    return pd.DataFrame({"matrix_id": key, "j": np.arange(k), "weight": w})
+def _triangle(table: np.ndarray, first: pd.Series, block: int, n: int) -> pd.DataFrame:
+    """The triangular QR factor of ``table``: all that a least-squares fit needs to know of its rows."""
+    factor = np.linalg.qr(table, mode="r")
+    return pd.DataFrame({"matrix_id": [first["matrix_id"]], "block": [block], "width": [first["width"]], "n": [n], "factor": [factor.tobytes()]})
+
+
+def _factor_rows(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    first = pdf.iloc[0]
+    table = np.zeros((len(pdf), first["width"] + 1))
+    for row, vals in zip(table, pdf["vals"]):
+        row[: len(vals)] = vals
+    table[:, -1] = pdf["label"]
+    return _triangle(table, first, key[1], len(pdf))
+
+
+def _read_factor(factor: bytes, width: int) -> np.ndarray:
+    return np.frombuffer(factor).reshape(-1, width + 1)
+
+
+def _combine_factors(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    first = pdf.iloc[0]
+    table = np.concatenate([_read_factor(f, first["width"]) for f in pdf["factor"]])
+    return _triangle(table, first, key[1], int(pdf["n"].sum()))
+
+
+def _solve_factors(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in parts:
+        for row in pdf.itertuples():
+            table = _read_factor(row.factor, row.width)
+            precision = np.finfo(float).eps * max(row.n, row.width)
+            weights = np.linalg.lstsq(table[:, :-1], table[:, -1], rcond=precision)[0]
+            yield pd.DataFrame({"matrix_id": row.matrix_id, "j": np.arange(row.width), "weight": weights})
 
 
 def least_squares_weights(rows: DataFrame) -> DataFrame:
     """``matrix_id, j, weight`` minimizing ``sum (X·w - label)**2`` per data set.
 
-    The normal equations are aggregated on the cluster; each data set's
-    ``k × k`` system (k features, independent of the number of rows) is then
-    solved in one small task.
+    Bounded blocks of rows ``[X | label]`` are reduced to triangular QR factors,
+    which are combined in levels until each data set has one.  The matrix is
+    never squared, so features of very different scales and nearly equal
+    features keep their digits.  Of several minimizers the shortest is taken.
+    Short rows count as having zeros at their end.
     """
-    ne = row_normal_equations(rows)
-    return ne.groupBy("matrix_id").applyInPandas(_solve_group, _WEIGHTS_SCHEMA)
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks")
+    sizes = rows.groupBy("matrix_id").agg(F.max(F.size("vals")).alias("width"), blocks).where("width > 0")
+    dealt = rows.join(sizes, "matrix_id").select("matrix_id", "width", "vals", "label", F.pmod(F.xxhash64("row_idx"), "blocks").alias("block"))
+    factors = dealt.groupBy("matrix_id", "block").applyInPandas(_factor_rows, _FACTOR_SCHEMA)
+    most = sizes.agg(F.max("blocks")).first()[0] or 0
+    while most > 1:
+        upper = F.floor(F.col("block") / FAN_IN).alias("upper")
+        factors = factors.groupBy("matrix_id", upper).applyInPandas(_combine_factors, _FACTOR_SCHEMA)
+        most = -(-most // FAN_IN)
+    return factors.mapInPandas(_solve_factors, "matrix_id long, j long, weight double")
 
 
 def least_squares_fit(spark: SparkSession, base: str) -> DataFrame:
@@ -181,11 +191,12 @@ def least_squares_fit_quality(spark: SparkSession, base: str) -> DataFrame:
             F.count(F.lit(1)).alias("n_used"),
             F.sum(F.col("_e") * F.col("_e")).alias("_sse"),
             F.sum((F.col("label") - F.col("_mean")) * (F.col("label") - F.col("_mean"))).alias("_sst"),
+            (F.min("label") < F.max("label")).alias("_varied"),
         )
     )
     return stats.select(
         "matrix_id",
         "n_used",
         F.sqrt(F.col("_sse") / F.col("n_used")).alias("rmse"),
-        F.when(F.col("_sst") > 0, 1.0 - F.col("_sse") / F.col("_sst")).alias("r2"),
+        F.when(F.col("_varied"), 1.0 - F.col("_sse") / F.col("_sst")).alias("r2"),
     )

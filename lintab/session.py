@@ -1,9 +1,9 @@
 """Where jobs keep intermediate tables.
 
 Iterative jobs cut their lineage by writing tables under the shared folder
-the cluster names in ``spark.checkpoint.dir``.  Nothing here falls back to a
-machine-local temporary folder: on a cluster that folder would vanish with
-the executor that wrote it.
+the cluster names in ``spark.checkpoint.dir``.  On a cluster the setting is
+required, since a machine-local folder would vanish with the executor that
+wrote it; only a local master, which is one machine, gets a temporary folder.
 """
 
 from __future__ import annotations
@@ -51,6 +51,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system the cluster uses."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm

@@ -68,8 +68,8 @@ def assemble_cells(records: DataFrame, with_counts: bool = True) -> DataFrame:
 
 
 def normalized_kind(column: str = "kind") -> Column:
-    """Catalog kind with surrounding blanks removed and lower-cased."""
-    return F.lower(F.trim(F.col(column)))
+    """Catalog kind with surrounding white space removed and lower-cased."""
+    return F.lower(F.regexp_replace(F.col(column), r"^\s+|\s+$", ""))
 
 
 def matrices_of_kind(catalog: DataFrame, kind: str) -> DataFrame:

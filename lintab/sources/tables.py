@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lintab.schemas import TABLES
+from lintab.session import is_folder
 
 
 def table_path(base: str, name: str) -> str:
@@ -34,7 +35,7 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
         spark.readStream.schema(TABLES[name])
         .option("maxFilesPerTrigger", max_files_per_trigger)
     )
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     # A single file: watch its folder, but only pick up that file name.
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

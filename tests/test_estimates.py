@@ -204,3 +204,31 @@ def test_demo_random_system_matches_dense_run(spark, small):
             assert abs(row.iterations - steps) <= 1
             assert row.residual_norm < 1.1e-3
     assert got[specs[specs.draw_key == 43].spec_id.iloc[0]].status == "converged"
+
+
+def test_least_squares_keeps_digits_of_small_and_nearly_equal_features(spark, monkeypatch):
+    """Weights from factored blocks equal those that NumPy finds on the raw rows."""
+    monkeypatch.setattr(rows, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(rows, "FAN_IN", 3)
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(600, 3))
+    sets = {1: x * [1, 1e-4, 1e-7], 2: np.c_[x, x[:, 0] + 1e-6 * draw.normal(size=600)], 3: np.c_[x, x[:, 1]], 4: np.c_[x, np.zeros(600)]}
+    labels = x @ [1.0, -2.0, 3.0] + 0.01 * draw.normal(size=600)
+    table = [(m, i, v.tolist(), float(y)) for m, part in sets.items() for i, (v, y) in enumerate(zip(part, labels))]
+    frame = spark.createDataFrame(table, "matrix_id long, row_idx long, vals array<double>, label double")
+    fit = rows.least_squares_weights(frame).toPandas()
+    for m, part in sets.items():
+        exact = np.linalg.lstsq(part, labels, rcond=None)[0]
+        got = fit[fit.matrix_id == m].sort_values("j").weight.to_numpy()
+        assert np.allclose(got, exact, rtol=1e-6, atol=1e-9), m
+
+
+def test_tables_stream_from_any_file_system(spark, small, tmp_path):
+    """A folder named by a URI is watched as a folder."""
+    from lintab.sources.tables import read_table, stream_table
+
+    base = f"file://{tmp_path}"
+    read_table(spark, small, "vector_records").repartition(3).write.parquet(f"{base}/vector_records.parquet")
+    query = stream_table(spark, base, "vector_records").writeStream.format("memory").queryName("seen").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("seen").count() == read_table(spark, small, "vector_records").count()
