@@ -6,6 +6,7 @@ reference SQL executed by DuckDB, so Spark and the check share no code.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -86,11 +87,25 @@ def _close(a: float, b: float, rel: float = 1e-6, abs_tol: float = 1e-8) -> bool
     return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
 
 
+@pytest.fixture(scope="module")
+def solved(spark, tmp_path_factory):
+    """Folder with the tables of one solve for each scale; a second run on the finished state replaces them by the same."""
+
+    @functools.cache
+    def run(scale: str) -> str:
+        folder = tmp_path_factory.mktemp("solves")
+        for _ in range(2):
+            solves.run_solve_requests(spark, data_dir(scale), str(folder / "out"), state_dir=str(folder / "state"))
+        return str(folder / "out")
+
+    return run
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_status_solutions_and_trace_match_dense_cg(spark, scale):
-    base = data_dir(scale)
+def test_status_solutions_and_trace_match_dense_cg(spark, scale, solved):
+    base, out = data_dir(scale), solved(scale)
     expected = reference_solves(base)
-    status = {r.request_id: r for r in solves.solve_status(spark, base).collect()}
+    status = {r.request_id: r for r in spark.read.parquet(f"{out}/status").collect()}
     assert len(status) == len(duckdb_rows(base, "SELECT request_id FROM solve_requests"))
     solved = {rid for rid, r in status.items() if r.status != "rejected"}
     assert solved == set(expected)
@@ -105,7 +120,7 @@ def test_status_solutions_and_trace_match_dense_cg(spark, scale):
         if st == "converged":
             assert _close(got.residual_sq, rr, rel=1e-3, abs_tol=1e-9 * rr0)
 
-    x = solves.solve_requested_systems(spark, base).toPandas()
+    x = spark.read.parquet(f"{out}/solutions").toPandas()
     for rid, (st, xs, _, rr, _, _) in expected.items():
         mine = x[x.request_id == rid]
         assert sorted(mine.idx) == sorted(xs)
@@ -116,7 +131,7 @@ def test_status_solutions_and_trace_match_dense_cg(spark, scale):
         for idx, val in zip(mine.idx, mine.x):
             assert _close(val, xs[idx], rel=1e-5, abs_tol=slack), (rid, idx, val, xs[idx])
 
-    trace = solves.cg_trace(spark, base).toPandas()
+    trace = spark.read.parquet(f"{out}/trace").toPandas()
     for rid, (st, _, steps, _, rows, rr0) in expected.items():
         mine = trace[trace.request_id == rid].sort_values("iteration")
         assert list(mine.iteration) == [k for k, *_ in rows] == list(range(1, steps + 1))
@@ -126,8 +141,8 @@ def test_status_solutions_and_trace_match_dense_cg(spark, scale):
             assert _close(got.residual_sq, want[3], rel=1e-3, abs_tol=1e-9 * rr0)
 
 
-def test_rejections_follow_first_failing_check(spark, odd):
-    status = solves.solve_status(spark, odd)
+def test_rejections_follow_first_failing_check(spark, solved):
+    status = spark.read.parquet(f"{solved('odd')}/status")
     rejected = status.where(F.col("status") == "rejected")
     assert rejected.where(F.col("reason").isNull()).count() == 0
     assert rejected.where(F.col("iterations").isNotNull() | F.col("residual_sq").isNotNull()).count() == 0
@@ -155,7 +170,7 @@ def _solution(result) -> dict[int, float]:
     return {r.idx: r.x for r in result.solution.collect()}
 
 
-def test_distributed_iteration_with_hub_salting_equals_one_task_solve(spark):
+def test_hub_salting_keeps_the_recurrence(spark):
     a, b, dense, bv = _laplacian(spark, 30, hub=True)
     # A tolerance far from every r·r of the run, so round-off cannot move the stopping step.
     *_, trace, _ = dense_cg(dense, bv, np.zeros(30), 0.0, 25)
@@ -165,22 +180,15 @@ def test_distributed_iteration_with_hub_salting_equals_one_task_solve(spark):
     systems = spark.createDataFrame([(7, 0, tol, 200)], "sid long, matrix_id long, tol double, max_iter int")
     cells = a.select(F.lit(0).cast("long").alias("matrix_id"), "*")
     rhs = b.select(F.lit(7).cast("long").alias("sid"), "*")
-    local = cg_solve_many(systems, cells, rhs)
-    dist = cg_solve_many(systems, cells, rhs, local_limit=0, hot_key_cells=5, partitions=4)
-    exact = np.linalg.solve(dense, bv)
-    for result in (local, dist):
-        x = _solution(result)
-        assert np.allclose([x[i] for i in range(30)], exact, rtol=1e-4, atol=10 * math.sqrt(tol))
-    s_local = local.status.collect()[0]
-    s_dist = dist.status.collect()[0]
-    assert (s_local.status, s_local.iterations) == (s_dist.status, s_dist.iterations) == ("converged", k + 1)
-    t_local = local.trace.orderBy("iteration").toPandas()
-    t_dist = dist.trace.orderBy("iteration").toPandas()
-    # Salted partial sums add in another order; round-off then grows as the
-    # residual shrinks, so the early steps are compared closely.
-    assert len(t_local) == len(t_dist)
-    cols = ["alpha", "beta", "residual_sq"]
-    assert np.allclose(t_local[cols].head(5), t_dist[cols].head(5), rtol=1e-9)
+    result = cg_solve_many(systems, cells, rhs, hot_key_cells=5, partitions=4)
+    x = _solution(result)
+    assert np.allclose([x[i] for i in range(30)], np.linalg.solve(dense, bv), rtol=1e-4, atol=10 * math.sqrt(tol))
+    status = result.status.collect()[0]
+    assert (status.status, status.iterations) == ("converged", k + 1)
+    # Round-off grows as the residual shrinks, so the early steps are compared closely.
+    steps = result.trace.orderBy("iteration").toPandas()
+    assert len(steps) == k + 1
+    assert np.allclose(steps[["alpha", "beta", "residual_sq"]].head(5), [t[1:] for t in trace[:5]], rtol=1e-9)
 
 
 def test_resumed_solve_equals_uninterrupted(spark, tmp_path):
@@ -188,11 +196,11 @@ def test_resumed_solve_equals_uninterrupted(spark, tmp_path):
     systems = spark.createDataFrame([(1, 0, 1e-10, 100)], "sid long, matrix_id long, tol double, max_iter int")
     cells = a.select(F.lit(0).cast("long").alias("matrix_id"), "*")
     rhs = b.select(F.lit(1).cast("long").alias("sid"), "*")
-    whole = cg_solve_many(systems, cells, rhs, local_limit=0, partitions=4)
+    whole = cg_solve_many(systems, cells, rhs, partitions=4)
     state = str(tmp_path / "state")
-    first = cg_solve_many(systems, cells, rhs, state_dir=state, local_limit=0, partitions=4, max_steps=3)
+    first = cg_solve_many(systems, cells, rhs, state_dir=state, partitions=4, max_steps=3)
     assert first.status.count() == 0 or first.status.collect()[0].iterations >= 3
-    resumed = cg_solve_many(systems, cells, rhs, state_dir=state, local_limit=0, partitions=4)
+    resumed = cg_solve_many(systems, cells, rhs, state_dir=state, partitions=4)
     # Sums over shuffled rows may add in another order in any two runs, so
     # equality is up to round-off.
     got, want = _solution(resumed), _solution(whole)
@@ -204,6 +212,13 @@ def test_resumed_solve_equals_uninterrupted(spark, tmp_path):
     assert np.allclose(t_res[["alpha", "beta"]].head(10), t_whole[["alpha", "beta"]].head(10), rtol=1e-9)
 
 
+def test_state_of_other_inputs_is_refused(spark, tmp_path):
+    a, b, _, _ = _laplacian(spark, 6, hub=False)
+    cg_solve(a, b, state_dir=str(tmp_path / "state"))
+    with pytest.raises(ValueError, match="other inputs"):
+        cg_solve(a, b.withColumn("val", F.col("val") + 1), state_dir=str(tmp_path / "state"))
+
+
 def test_zero_rhs_converges_without_steps_and_max_iter_zero_stops(spark):
     a, _, _, _ = _laplacian(spark, 5, hub=False)
     zero = spark.createDataFrame([(i, 0.0) for i in range(5)], "idx long, val double")
