@@ -10,14 +10,26 @@ from lintab.sources.tables import read_table
 from lintab.sources.vectors import latest_vector_elements
 
 
-def assembled(spark: SparkSession, base: str, with_counts: bool = False) -> DataFrame:
-    """Assembled matrices ``matrix_id, row_idx, col_idx, val`` from ``cell_records``."""
-    return assemble_cells(read_table(spark, base, "cell_records"), with_counts=with_counts)
+def assembled(spark: SparkSession, base: str, with_counts: bool = False, only: DataFrame | None = None) -> DataFrame:
+    """Assembled matrices ``matrix_id, row_idx, col_idx, val`` from ``cell_records``.
+
+    ``only`` (``matrix_id``) names the wanted matrices; records of all others
+    are dropped before the shuffle that removes re-deliveries.
+    """
+    records = read_table(spark, base, "cell_records")
+    if only is not None:
+        records = records.join(only, "matrix_id", "left_semi")
+    return assemble_cells(records, with_counts=with_counts)
+
+
+def requested_matrices(spark: SparkSession, base: str) -> DataFrame:
+    """``matrix_id`` of every matrix that a solve request names."""
+    return read_table(spark, base, "solve_requests").select("matrix_id").distinct()
 
 
 def assembled_of_kind(spark: SparkSession, base: str, kind: str) -> DataFrame:
     ids = matrices_of_kind(read_table(spark, base, "matrix_catalog"), kind)
-    return assembled(spark, base).join(ids, "matrix_id", "left_semi")
+    return assembled(spark, base, only=ids)
 
 
 def vectors(spark: SparkSession, base: str) -> DataFrame:

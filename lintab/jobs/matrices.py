@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintab.functions.arith import greatest_of
-from lintab.jobs.inputs import assembled, assembled_of_kind
+from lintab.jobs.inputs import assembled, assembled_of_kind, requested_matrices
 from lintab.operators import elementwise as ew
 from lintab.operators import products, reductions
 from lintab.operators.sinks import matrix_to_rows
 from lintab.sources.cells import (
     CELL_KEY,
+    STORED_CELLS,
     assemble_cells,
     normalized_kind,
     quarantined_cell_records,
@@ -150,7 +151,8 @@ def matmul(spark: SparkSession, base: str) -> DataFrame:
     requests = read_table(spark, base, "product_requests").select(
         "request_id", "left_matrix_id", "right_matrix_id", "transpose_left"
     )
-    cells = assembled(spark, base)
+    wanted = requests.select(F.explode(F.array("left_matrix_id", "right_matrix_id")).alias("matrix_id")).distinct()
+    cells = assembled(spark, base, only=wanted)
     left = cells.join(requests, cells.matrix_id == requests.left_matrix_id, "inner").select(
         "request_id",
         F.when(F.col("transpose_left"), F.col("col_idx")).otherwise(F.col("row_idx")).alias("row_idx"),
@@ -220,22 +222,40 @@ def apply_updates(cells: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def current_matrices(spark: SparkSession, base: str) -> DataFrame:
-    """Assembled matrices with every cell edit and deletion applied."""
-    return apply_updates(assembled(spark, base), winning_updates(read_table(spark, base, "cell_updates")))
+def current_matrices(spark: SparkSession, base: str, only: DataFrame | None = None) -> DataFrame:
+    """Assembled matrices (those of ``only``, if given) with every cell edit and deletion applied."""
+    updates = read_table(spark, base, "cell_updates")
+    if only is not None:
+        updates = updates.join(only, "matrix_id", "left_semi")
+    return apply_updates(assembled(spark, base, only=only), winning_updates(updates))
 
 
 def merge_cell_updates(spark: SparkSession, base: str) -> DataFrame:
     return current_matrices(spark, base)
 
 
+def run_cell_updates(spark: SparkSession, base: str, store: str) -> None:
+    """Upsert every cell edit into the matrix store that :func:`run_assembly` wrote.
+
+    Only matrices with edits are rewritten.  A deleted cell stays in the store
+    with a null value, which :func:`read_matrix_store` leaves out, so a matrix
+    that loses all its cells is replaced too.  Applying the same edits again
+    changes nothing.
+    """
+    winners = winning_updates(read_table(spark, base, "cell_updates")).withColumn("_edited", F.lit(True))
+    stored = spark.read.schema(STORED_CELLS).parquet(store).join(winners, "matrix_id", "left_semi")
+    merged = stored.join(winners, CELL_KEY, "full_outer").select(
+        *CELL_KEY, F.when(F.col("_edited"), F.col("new_val")).otherwise(F.col("val")).alias("val"), "n_records"
+    )
+    write_matrix_store(merged, store)
+
+
 # --- checks and profiles --------------------------------------------------
 
 
 def symmetry_check(spark: SparkSession, base: str, rel_tol: float = 1e-9) -> DataFrame:
     """How far each requested matrix is from symmetric, over ``A`` and ``Aᵀ`` positions."""
-    wanted = read_table(spark, base, "solve_requests").select("matrix_id").distinct()
-    a = assembled(spark, base).join(wanted, "matrix_id", "left_semi")
+    a = assembled(spark, base, only=requested_matrices(spark, base))
     t = ew.matrix_transpose(a).withColumnRenamed("val", "_t")
     both = a.join(t, CELL_KEY, "full_outer").select(
         "matrix_id", F.coalesce("val", F.lit(0.0)).alias("_a"), F.coalesce("_t", F.lit(0.0)).alias("_t")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintab.jobs.inputs import assembled, vectors
+from lintab.jobs.inputs import assembled, requested_matrices, vectors
 from lintab.jobs.matrices import current_matrices
 from lintab.plans.cg import SolveResult, cg_solve_many, true_residual_norms
 from lintab.sources.tables import read_table
@@ -60,7 +60,7 @@ def solve_requests(
     Returns ``(validated requests, solve result, cells, vectors)``; results
     are keyed by ``sid`` = ``request_id``.
     """
-    cells = assembled(spark, base) if cells is None else cells
+    cells = assembled(spark, base, only=requested_matrices(spark, base)) if cells is None else cells
     vecs = vectors(spark, base)
     checked = validated_requests(read_table(spark, base, "solve_requests"), cells, vecs)
     valid = checked.where(F.col("reason").isNull())
@@ -126,13 +126,13 @@ def run_solve_requests(spark: SparkSession, base: str, out: str, state_dir: str
 
 def solve_updated_systems(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Solutions of every valid request against the matrices with cell edits applied."""
-    _, result, _, _ = solve_requests(spark, base, cells=current_matrices(spark, base), state_dir=state_dir)
+    _, result, _, _ = solve_requests(spark, base, cells=current_matrices(spark, base, only=requested_matrices(spark, base)), state_dir=state_dir)
     return _solution(result)
 
 
 def residual_norm(spark: SparkSession, base: str) -> DataFrame:
     """``‖A·x0 - b‖`` per request whose matrix, right-hand side and named start exist."""
-    cells = assembled(spark, base)
+    cells = assembled(spark, base, only=requested_matrices(spark, base))
     vecs = vectors(spark, base)
     checked = validated_requests(read_table(spark, base, "solve_requests"), cells, vecs)
     ok = checked.where(F.col("reason").isNull() | (F.col("reason") == "bad_tol"))
@@ -153,7 +153,7 @@ def index_mismatch_report(spark: SparkSession, base: str) -> DataFrame:
     """Per request: right-hand side keys without an equation, equations without a
     right-hand side, and start-vector keys outside the matrix."""
     requests = read_table(spark, base, "solve_requests").select("request_id", "matrix_id", "rhs_vector_id", "x0_vector_id")
-    cells = assembled(spark, base)
+    cells = assembled(spark, base, only=requested_matrices(spark, base))
     vecs = vectors(spark, base).select("vector_id", "idx")
     rows = cells.select("matrix_id", F.col("row_idx").alias("idx")).distinct()
     keys = rows.union(cells.select("matrix_id", F.col("col_idx").alias("idx"))).distinct()

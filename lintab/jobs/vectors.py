@@ -133,7 +133,7 @@ def matvec(spark: SparkSession, base: str) -> DataFrame:
     pairs = read_table(spark, base, "solve_requests").select(
         "matrix_id", F.col("rhs_vector_id").alias("vector_id")
     ).distinct()
-    a = assembled(spark, base).join(pairs, "matrix_id", "inner")
+    a = assembled(spark, base, only=pairs.select("matrix_id").distinct()).join(pairs, "matrix_id", "inner")
     x = vectors(spark, base).join(pairs, "vector_id", "inner")
     return products.matvec(a, x, ["matrix_id", "vector_id"]).select("matrix_id", "vector_id", "idx", "val")
 

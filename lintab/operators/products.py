@@ -4,8 +4,8 @@ A product is one inner equi-join on the inner index followed by a keyed sum:
 ``C_ik = sum_j A_ij * B_jk``.  Missing cells contribute nothing and computed
 zeros stay.  The sum is a partial plus final aggregate, so partial products
 are combined inside each task before the shuffle.  Both join sides are
-shuffled on the inner index; adaptive execution splits a partition that a hub
-index makes much larger than the rest.
+shuffled on the inner index; the cells of a hub index are cut into blocks on
+both sides, so that no task pairs more than a fixed number of them.
 
 Cost: the join emits one partial product per matching pair, that is
 ``sum_j (cells in column j of A) * (cells in row j of B)``.  Coordinate form
@@ -42,19 +42,43 @@ def matvec(a: DataFrame, x: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def matmul(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def _inner_join(left: DataFrame, right: DataFrame, on: list[str], row: str, col: str, block_cells: int) -> DataFrame:
+    """All pairs of cells that share the inner index, at most about ``block_cells ** 2`` for each join key.
+
+    An index with more pairs has its cells hashed by ``row`` (left) and ``col``
+    (right) into blocks of about ``block_cells``; every left block meets every right one.
+    """
+    heavy = (
+        left.groupBy(*on).agg(F.count(F.lit(1)).alias("_l"))
+        .join(right.groupBy(*on).agg(F.count(F.lit(1)).alias("_r")), on)
+        .where(F.col("_l").cast("double") * F.col("_r") > float(block_cells) ** 2)
+        .select(*on, *[F.ceil(F.col(c) / F.lit(block_cells)).alias(c) for c in ("_l", "_r")])
+    )
+
+    def blocks(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        count = lambda c: F.coalesce(c, F.lit(1))
+        return side.join(heavy, on, "left").select(
+            *side.columns,
+            F.pmod(F.xxhash64(key), count(own)).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0).cast("long"), count(other) - 1)).alias(f"{other}_block"),
+        )
+
+    return blocks(left, row, "_l", "_r").join(blocks(right, col, "_r", "_l"), [*on, "_l_block", "_r_block"])
+
+
+def matmul(a: DataFrame, b: DataFrame, keys: Sequence[str] = (), block_cells: int = 5_000) -> DataFrame:
     """``C = A·B``, pairing A's column key with B's row key (never ``A·Bᵀ``)."""
     left = a.select(*keys, "row_idx", F.col("col_idx").alias("_j"), F.col("val").alias("_a"))
     right = b.select(*keys, F.col("row_idx").alias("_j"), F.col("col_idx").alias("_k"), F.col("val").alias("_b"))
     return (
-        left.join(right, [*keys, "_j"], "inner")
+        _inner_join(left, right, [*keys, "_j"], "row_idx", "_k", block_cells)
         .groupBy(*keys, "row_idx", "_k")
         .agg(F.sum(F.col("_a") * F.col("_b")).alias("val"))
         .withColumnRenamed("_k", "col_idx")
     )
 
 
-def gram(a: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def gram(a: DataFrame, keys: Sequence[str] = (), block_cells: int = 5_000) -> DataFrame:
     """``A·Aᵀ``: dot products of every pair of rows sharing a column key.
 
     Transpose first (``gram(matrix_transpose(A))``) to get ``Aᵀ·A``.  The
@@ -63,7 +87,7 @@ def gram(a: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     left = a.select(*keys, F.col("row_idx").alias("_a_row"), F.col("col_idx").alias("_j"), F.col("val").alias("_a"))
     right = a.select(*keys, F.col("row_idx").alias("_b_row"), F.col("col_idx").alias("_j"), F.col("val").alias("_b"))
     return (
-        left.join(right, [*keys, "_j"], "inner")
+        _inner_join(left, right, [*keys, "_j"], "_a_row", "_b_row", block_cells)
         .groupBy(*keys, "_a_row", "_b_row")
         .agg(F.sum(F.col("_a") * F.col("_b")).alias("val"))
         .select(*keys, F.col("_a_row").alias("row_idx"), F.col("_b_row").alias("col_idx"), "val")

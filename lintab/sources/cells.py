@@ -12,12 +12,13 @@ plus final aggregate, so a hot cell or hub row is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintab.functions.arith import is_finite
 
 CELL_KEY = ["matrix_id", "row_idx", "col_idx"]
+STORED_CELLS = "row_idx long, col_idx long, val double, n_records long, matrix_id long"
 
 
 def valid_cell_condition() -> Column:
@@ -77,19 +78,29 @@ def matrices_of_kind(catalog: DataFrame, kind: str) -> DataFrame:
     return catalog.where(normalized_kind() == F.lit(kind)).select("matrix_id").distinct()
 
 
-def write_matrix_store(cells: DataFrame, path: str) -> None:
+def write_matrix_store(cells: DataFrame, path: str, cells_per_file: int = 5_000_000) -> None:
     """Write assembled cells as a Parquet table partitioned by ``matrix_id``.
 
     Dynamic partition overwrite replaces exactly the matrices present in
     ``cells``, so re-running an assembly replaces those matrices and never
-    doubles them, while other matrices in the store are left alone.  Rows are
-    not repartitioned by ``matrix_id`` first (a large matrix would then land in
-    one task); each task writes its own slice of every matrix it holds.
+    doubles them, while other matrices in the store are left alone.  A matrix
+    is cut into files of about ``cells_per_file`` cells: a small one gives one
+    file, and a large one never lands in one task.
     """
+    files = cells.groupBy("matrix_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(cells_per_file)).alias("_files"))
     (
-        cells.sortWithinPartitions(*CELL_KEY)
+        cells.join(files, "matrix_id")
+        .withColumn("_file", F.pmod(F.xxhash64("row_idx", "col_idx"), F.col("_files")))
+        .repartition("matrix_id", "_file")
+        .drop("_files", "_file")
+        .sortWithinPartitions(*CELL_KEY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("matrix_id")
         .parquet(path)
     )
+
+
+def read_matrix_store(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of a store that :func:`write_matrix_store` wrote, without deleted ones."""
+    return spark.read.schema(STORED_CELLS).parquet(path).where(F.col("val").isNotNull())

@@ -51,6 +51,22 @@ def test_sparse_gram_and_matmul_match_numpy(spark):
     assert np.allclose(_dense(c, 3, 2), a @ b)
 
 
+def test_products_cut_heavy_inner_keys_into_blocks(spark):
+    # Column 0 is held by all 40 rows, the others by one row each.
+    cells = [(i, 0, float(i % 5) + 1) for i in range(40)] + [(i, i + 1, 2.0) for i in range(40)]
+    a = spark.createDataFrame(cells, "row_idx long, col_idx long, val double")
+    dense = np.zeros((40, 41))
+    for i, j, v in cells:
+        dense[i, j] = v
+    g = products.gram(a, block_cells=4).collect()
+    assert len(g) == 1600
+    assert all(math.isclose(r.val, (dense @ dense.T)[r.row_idx, r.col_idx]) for r in g)
+    left = a.selectExpr("row_idx", "col_idx AS _j", "val AS _a")
+    right = a.selectExpr("row_idx AS _k", "col_idx AS _j", "val AS _b")
+    pairs = products._inner_join(left, right, ["_j"], "row_idx", "_k", 4).groupBy("_j", "_l_block", "_r_block").count()
+    assert pairs.agg(F.max("count")).first()[0] <= 100 and pairs.agg(F.sum("count")).first()[0] == 1640
+
+
 def test_matvec_skips_missing_entries_and_keeps_keys_apart(spark):
     a = _cells(spark, {0: np.array([[2.0, 1.0], [0.0, 3.0]]), 1: np.array([[1.0, 1.0], [1.0, 1.0]])}, drop_zeros=True)
     x = spark.createDataFrame([(0, 0, 1.0), (0, 1, 2.0), (1, 1, 5.0)], "mid long, idx long, val double")
