@@ -18,6 +18,7 @@ from test_solves import dense_cg
 
 from lintab.jobs import matrices, random, rows, spectral
 from lintab.jobs.sql import sql_text
+from lintab.plans.lanczos import ritz_extremes
 
 SCALES = ["sf0.001", "odd"]
 
@@ -98,6 +99,27 @@ def test_spectral_norm_within_one_percent(spark, scale):
         assert abs(got[mid] - sigma) <= 0.01 * sigma, (mid, got[mid], sigma)
 
 
+def test_stopping_rule_waits_for_slowly_converging_extremes():
+    """The second-difference matrix of 1000 keys, whose condition number is known exactly."""
+    n = 1000
+    v = np.random.default_rng(1).random(n) - 0.5
+    v, v_prev, beta = v / np.linalg.norm(v), np.zeros(n), 0.0
+    alphas, betas, converged = [], [], False
+    while not converged:
+        w = 2 * v - beta * v_prev
+        w[1:] -= v[:-1]
+        w[:-1] -= v[1:]
+        alpha = v @ w
+        w -= alpha * v
+        beta = np.linalg.norm(w)
+        alphas.append(alpha)
+        betas.append(beta)
+        v, v_prev = w / beta, v
+        if len(alphas) % 100 == 0:
+            low, high, converged = ritz_extremes(np.array(alphas), np.array(betas), rel_tol=0.01, norm_tol=0.0)
+    assert math.isclose(high / low, math.tan(math.pi / (2 * (n + 1))) ** -2, rel_tol=0.05)
+
+
 def _normal_equations(base: str) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     ne = _frame(base, sql_text("normal_equations"))
     out = {}
