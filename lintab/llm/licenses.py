@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,55 +40,102 @@ def _parts(text: str) -> Iterator[str]:
 
 @dataclass(frozen=True)
 class Templates:
-    """Template vectors over words weighted by their rarity among the files."""
+    """Template vectors over words weighted by their rarity among the files.
 
-    vectors: dict[str, dict[str, float]]
+    ``index`` has the templates of each word with its value there.  Without any
+    of the ``anchors`` a text can't reach the cosine ``least`` to any template.
+    """
+
+    names: list[str]
+    index: dict[str, list[tuple[int, float]]]
     rarity: dict[str, float]
-    rarest: float
+    anchors: frozenset[str]
+    least: float
 
     @classmethod
-    def weighted(cls, texts: dict[str, str], seen: dict[str, int], files: int) -> "Templates":
-        weigh = lambda n: math.log((1 + files) / (1 + n)) + 1
+    def weighted(cls, texts: dict[str, str], seen: dict[str, int], files: int, least: float) -> "Templates":
         counts = {name: Counter(_words(text)) for name, text in sorted(texts.items())}
-        rarity = {word: weigh(seen.get(word, 0)) for words in counts.values() for word in words}
-        vectors = {}
-        for name, words in counts.items():
+        rarity = {word: math.log((1 + files) / (1 + seen.get(word, 0))) + 1 for words in counts.values() for word in words}
+        index, anchors = defaultdict(list), set()
+        for at, words in enumerate(counts.values()):
             vector = {w: (1 + math.log(n)) * rarity[w] for w, n in words.items()}
             length = math.sqrt(sum(v * v for v in vector.values()))
-            vectors[name] = {w: v / length for w, v in vector.items()}
-        return cls(vectors, rarity, weigh(0))
-
-    def best(self, text: str, least: float) -> tuple[str | None, float]:
-        """The template that a part of ``text`` is most like, if its cosine is ``least`` or more; the first name among equals."""
-        found: tuple[str | None, float] = (None, 0.0)
+            # A cosine is at most the length of the template's part that is shared.
+            lacking = 0.0
+            for word, value in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
+                index[word].append((at, value / length))
+                if lacking <= 1 - least**2 + 1e-9:
+                    anchors.add(word)
+                    lacking += (value / length) ** 2
+        return cls(list(counts), dict(index), rarity, frozenset(anchors), least)
+
+    def candidates(self, text: str) -> set[tuple[str, float, float, str]]:
+        """``licence, product, inside, others`` of every part of ``text`` that may reach the cosine ``least``.
+
+        The cosine is ``product / sqrt(inside + outside)``.  ``outside`` is the
+        squared length of ``others``, the words that no template has; every word
+        weighs 1 at least, which rules out nearly all parts beforehand.
+        """
+        found = set()
+        if self.anchors.isdisjoint(_words(text)):
+            return found
         for part in _parts(text):
             words = Counter(_words(part))
-            shared = self.rarity.keys() & words.keys()
-            if not shared:
+            if self.anchors.isdisjoint(words):
                 continue
-            weights = {w: (1 + math.log(words[w])) * self.rarity[w] for w in shared}
-            inside = sum(v * v for v in weights.values())
-            length = inside + sum((1 + math.log(n)) ** 2 for w, n in words.items() if w not in shared) * self.rarest**2
-            if inside < least**2 * length:
-                continue
-            for name, vector in self.vectors.items():
-                cosine = sum(v * vector.get(w, 0.0) for w, v in weights.items()) / math.sqrt(length)
-                if cosine >= least and cosine > found[1] + 1e-12:
-                    found = name, cosine
+            products, inside, outside, others = defaultdict(float), 0.0, 0.0, []
+            for word, n in sorted(words.items()):
+                if word in self.rarity:
+                    value = (1 + math.log(n)) * self.rarity[word]
+                    inside += value * value
+                    for at, weight in self.index[word]:
+                        products[at] += value * weight
+                else:
+                    outside += (1 + math.log(n)) ** 2
+                    others += [word] * n
+            best = min(products, key=lambda at: (-round(products[at], 12), at))
+            if products[best] >= self.least * math.sqrt(inside + outside) - 1e-9:
+                found.add((self.names[best], products[best], inside, " ".join(others)))
         return found
 
 
-def _files_with(files: DataFrame, words: list[str]) -> tuple[dict[str, int], int]:
-    """In how many files each of ``words`` occurs, and the number of files.  One row for each word reaches the driver."""
+def _files_with_words(files: DataFrame) -> DataFrame:
+    """``word, n``: in how many files each word occurs; the empty word stands for all files."""
 
     def convert(read: dict[str, list]) -> dict:
-        found = Counter(w for text in read["text"] for w in wanted.intersection(_words(text or "")))
+        found = Counter(w for text in read["text"] for w in set(_words(text or "")))
         return {"word": ["", *found], "n": [len(read["text"]), *found.values()]}
 
-    wanted = set(words)
-    counts = map_columns(files.select("text"), convert, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    seen = {r["word"]: r["n"] for r in counts.collect()}
-    return seen, seen.pop("", 0)
+    return saved(map_columns(files.select("text"), convert, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+
+
+def _own_notices(files: DataFrame, notices: dict[str, str], least: float) -> DataFrame:
+    """``path, own, similarity`` of every row: the licence that a part of its text is most like, the first name among equals."""
+    seen = _files_with_words(files)
+    known = sorted({"", *(w for text in notices.values() for w in _words(text))})
+    counts = {r["word"]: r["n"] for r in seen.where(F.col("word").isin(known)).collect()}
+    total = counts.pop("", 0)
+    templates = Templates.weighted(notices, counts, total, least)
+
+    def convert(read: dict[str, list]) -> dict:
+        rows = []
+        for row, path, text in zip(read["row"], read["path"], read["text"]):
+            rows += [(row, path, None, None, None, None), *((row, None, *c) for c in sorted(templates.candidates(text or "")))]
+        return dict(zip(("row", "path", "own", "product", "inside", "others"), zip(*rows))) if rows else dict.fromkeys(("row", "path", "own", "product", "inside", "others"), [])
+
+    schema = "row long, path string, own string, product double, inside double, others string"
+    parts = saved(map_columns(files.withColumn("row", F.monotonically_increasing_id()), convert, schema), "notices")
+    found = parts.where("own IS NOT NULL").drop("path")
+
+    # Words outside the templates are weighed once for each distinct set of them.
+    word = F.explode(F.split("others", " ")).alias("word")
+    others = found.where("others != ''").select("others").distinct().select("others", word).groupBy("others", "word").agg(F.count("*").alias("times"))
+    value = (1 + F.log("times")) * (F.log((1 + F.lit(total)) / (1 + F.col("n"))) + 1)
+    outside = saved(others.join(seen, "word").groupBy("others").agg(F.sum(value * value).alias("outside")), "others")
+    cosine = F.round(F.col("product") / F.sqrt(F.col("inside") + F.coalesce("outside", F.lit(0.0))), 12)
+    judged = found.join(outside, "others", "left").select("row", "own", cosine.alias("similarity")).where(F.col("similarity") >= least)
+    best = judged.groupBy("row").agg(F.min(F.struct((-F.col("similarity")).alias("order"), "own")).alias("best"))
+    return parts.where("own IS NULL").select("row", "path").join(best, "row", "left").select("path", F.col("best.own").alias("own"), (-F.col("best.order")).alias("similarity"))
 
 
 def _folder(path: Column) -> Column:
@@ -106,14 +153,7 @@ def scan_licences(files: DataFrame, notices: dict[str, str] = NOTICES, least: fl
     no notice.  Repeated rows are judged one by one; other columns aren't used.
     """
     files = files.select(F.col("path").cast("string").alias("path"), F.col("text").cast("string").alias("text"))
-    seen, total = _files_with(files, [w for text in notices.values() for w in _words(text)])
-    templates = Templates.weighted(notices, seen, total)
-
-    def convert(read: dict[str, list]) -> dict:
-        best = [templates.best(text or "", least) for text in read["text"]]
-        return {"path": read["path"], "own": [b[0] for b in best], "similarity": [b[1] for b in best]}
-
-    own = saved(map_columns(files, convert, "path string, own string, similarity double").withColumn("folder", _folder(F.col("path"))), "licences")
+    own = saved(_own_notices(files, notices, least).withColumn("folder", _folder(F.col("path"))), "licences")
     is_licence = F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE)
     best = F.min(F.struct((-F.col("similarity")).alias("order"), F.col("own")))
     licensed = saved(own.where(is_licence & F.col("own").isNotNull()).groupBy("folder").agg(best["own"].alias("found")), "folders")

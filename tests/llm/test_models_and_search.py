@@ -130,6 +130,13 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     assert licenses.scan_licences(spark.createDataFrame([], "path string, text string")).collect() == []
 
 
+def test_common_words_around_a_notice_do_not_hide_it(spark):
+    rows = [(f"/a/{i}", "this program and its many parts are made under the sun" if i % 3 else "the rest is of no account") for i in range(400)]
+    rows += [("/b/common", "This program and its parts are released under the MIT License"), ("/b/rare", "Zyx qwv released under the MIT License jkp")]
+    got = {r["path"]: r["licence"] for r in licenses.scan_licences(spark.createDataFrame(rows, "path string, text string")).where("path LIKE '/b/%'").collect()}
+    assert got == {"/b/common": "MIT", "/b/rare": None}
+
+
 @pytest.mark.parametrize("job", [queries.document_quality_rules, queries.near_duplicate_documents, queries.mixed_documents, queries.repeated_passages])
 def test_every_row_of_odd_tables_has_a_result(spark, odd, job):
     assert job(spark, odd).count() == spark.read.parquet(odd + "/documents.parquet").count()
