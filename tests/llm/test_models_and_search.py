@@ -11,7 +11,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from lintab.llm import classifier, licenses, mixing, nearest, queries, sharding, simhash
+from lintab.llm import classifier, licenses, mixing, nearest, notices, queries, sharding, simhash
 
 
 def test_pairs_are_summed_in_linear_time():
@@ -137,6 +137,21 @@ def test_common_words_around_a_notice_do_not_hide_it(spark):
     assert got == {"/b/common": "MIT", "/b/rare": None}
 
 
+def test_licences_are_known_by_text_title_header_and_tag(spark):
+    texts = notices.whole_texts()
+    rows = [(f"/{name}/LICENSE", f"Copyright (c) 2020 Qwv Zyx\n\n{text}", name) for name, text in texts.items()]
+    rows += [(f"/{name}/src/a.c", "int main;", name) for name in texts]
+    rows += [
+        ("/t/1", "The MIT License (MIT)", "MIT"), ("/t/2", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", "GPL-3.0"), ("/t/3", "x = 1  # SPDX-License-Identifier: MIT", "MIT"),
+        ("/t/4", "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */", "(GPL-2.0 OR MIT)"), ("/t/5", texts["MIT"].split("\n\n")[1], "MIT"),
+        ("/t/6", "/*\n" + texts["BSD-3-Clause"] + "*/\nint main;", "BSD-3-Clause"), ("/t/7", "License", None), ("/t/8", "Released under the license", None),
+        ("/t/9", "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+         "# the Free Software Foundation, either version 2 of the License, or\n# (at your option) any later version.", "GPL-2.0"),
+    ]
+    found = licenses.scan_licences(spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()
+    assert {r["path"]: r["licence"] for r in found} == {path: licence for path, _, licence in rows}
+
+
 @pytest.mark.parametrize("job", [queries.document_quality_rules, queries.near_duplicate_documents, queries.mixed_documents, queries.repeated_passages])
 def test_every_row_of_odd_tables_has_a_result(spark, odd, job):
     assert job(spark, odd).count() == spark.read.parquet(odd + "/documents.parquet").count()
