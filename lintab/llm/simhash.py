@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lintab.llm.components import connected_components
 from lintab.llm.tables import map_columns, saved
@@ -37,14 +37,19 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > votes).view("<i8")[0])
 
 
+def text_hash(text_col: str = "text") -> Column:
+    """Tells apart different texts with the same id."""
+    return F.xxhash64(F.col(text_col).cast("binary")).alias("text_hash")
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, fingerprint`` (long) of every row of ``docs``, whole texts."""
+    """``doc_id, text_hash, fingerprint`` (longs) of every row of ``docs``, whole texts."""
 
     def convert(read: dict[str, list]) -> dict:
-        return {"doc_id": read["doc_id"], "fingerprint": [fingerprint(text, shingle_words) for text in read["text"]]}
+        return {"doc_id": read["doc_id"], "text_hash": read["text_hash"], "fingerprint": [fingerprint(text, shingle_words) for text in read["text"]]}
 
-    slim = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return map_columns(slim, convert, "doc_id long, fingerprint long")
+    slim = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"), text_hash(text_col))
+    return map_columns(slim, convert, "doc_id long, text_hash long, fingerprint long")
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -71,6 +76,18 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     return met.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)).select("a", "b")
 
 
+def _classes(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``fingerprint, root, component_id`` of every distinct fingerprint; ``root`` is one fingerprint of its class."""
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(fingerprint_links(prints, max_distance))
+    linked = roots.join(first, roots["node"] == first["fingerprint"]).select("node", "root", "first_id")
+    least = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    classes = linked.join(least, "root").select(F.col("node").alias("fingerprint"), "root", "component_id")
+    return first.join(classes, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), F.coalesce("component_id", "first_id").alias("component_id")
+    )
+
+
 def near_duplicate_classes(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -82,24 +99,19 @@ def near_duplicate_classes(
     returned as often as it occurs; an empty table gives an empty result.
     """
     prints = saved(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(prints, max_distance))
-    linked = roots.join(first, roots["node"] == first["fingerprint"]).select("node", "root", "first_id")
-    least = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = linked.join(least, "root").select(F.col("node").alias("fingerprint"), "component_id")
-    alone = first.join(classes, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
     # Saved, so that the join can split a fingerprint that very many copies share.
-    return prints.join(saved(alone, "classes"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(saved(_classes(prints, max_distance), "classes"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_class(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its class, once each, with all their columns.
+    """One row of ``docs`` for each class, that with the smallest ``doc_id``, with all its columns.
 
+    Different texts may have the same ``doc_id``; each stands for its own class.
     Rows without a ``doc_id`` can't stand for a class; they all stay.
     """
-    classes = near_duplicate_classes(docs, shingle_words, max_distance)
-    kept = classes.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    prints = saved(fingerprints(docs, shingle_words), "fingerprints")
+    first = prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    kept = first.join(_classes(prints, max_distance), "fingerprint").groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    hashed = docs.withColumn("text_hash", text_hash())
+    named = hashed.join(kept, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
     return named.union(docs.where("doc_id IS NULL"))

@@ -72,6 +72,12 @@ def test_fingerprint_classes(spark):
     assert len(got) == len(rows) and {r["doc_id"]: r["component_id"] for r in got} == root
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    rows = [(1, "the sun rose over the quiet harbour"), (1, "prices of grain fell again last week"), (1, "prices of grain fell again last week"), (2, "the sun rose over the quiet harbour"), (None, "no id")]
+    got = simhash.one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, got)) == Counter([rows[0], rows[1], rows[4]])
+
+
 def test_placement_moves_only_what_weights_change(spark):
     keys = spark.range(4000).select(F.col("id").cast("string").alias("key"))
     tree = sharding.shard_tree(24)
