@@ -163,18 +163,34 @@ def run_export_vectors_as_chunks(spark: SparkSession, base: str, out: str, gaps:
 # --- reports --------------------------------------------------------------
 
 
-def chunk_gap_report(spark: SparkSession, base: str) -> DataFrame:
+def chunk_gap_report(spark: SparkSession, base: str, range_chunks: int = 1000) -> DataFrame:
     """Index ranges that no chunk covers, between a vector's first and last covered index.
 
-    Coverage intervals are sorted per vector and compared with the running
-    maximum of the ends before them (a window over intervals, not elements),
-    so overlapping and re-sent chunks never open a gap.
+    Coverage intervals are sorted and compared with the running maximum of the
+    ends before them (a window over intervals, not elements), so overlapping and
+    re-sent chunks never open a gap.  Each vector's intervals are cut into
+    ranges of about ``range_chunks``; only the greatest end of each range is
+    carried along the vector, so a large vector is the work of many tasks.
     """
     chunks = read_table(spark, base, "vector_chunks").select(
         "vector_id", F.col("start").alias("lo"), (F.col("start") + F.size("vals") - 1).alias("hi")
     ).where(F.col("hi") >= F.col("lo"))
-    order = Window.partitionBy("vector_id").orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
-    with_prev = chunks.withColumn("_reach", F.max("hi").over(order))
+    # Of chunks with one start only the longest matters.
+    chunks = chunks.groupBy("vector_id", "lo").agg(F.max("hi").alias("hi"))
+    spans = chunks.groupBy(F.col("vector_id").alias("_id")).agg(
+        F.min("lo").alias("_from"), F.ceil((F.max("lo") - F.min("lo") + 1) / F.ceil(F.count("*") / range_chunks)).alias("_width")
+    )
+    # Dealt out by range: the join alone would leave a vector's rows together.
+    dealt = chunks.join(spans, F.col("vector_id").eqNullSafe(F.col("_id"))).select(
+        "vector_id", "lo", "hi", F.floor((F.col("lo") - F.col("_from")) / F.col("_width")).alias("_range")
+    ).repartition("vector_id", "_range")
+    earlier = Window.partitionBy("vector_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = dealt.groupBy("vector_id", "_range").agg(F.max("hi").alias("_end"))
+    ends = ends.select(F.col("vector_id").alias("_id"), F.col("_range").alias("_at"), F.max("_end").over(earlier).alias("_before"))
+    order = Window.partitionBy("vector_id", "_range").orderBy("lo").rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = dealt.join(ends, F.col("vector_id").eqNullSafe(F.col("_id")) & (F.col("_range") == F.col("_at"))).withColumn(
+        "_reach", F.greatest("_before", F.max("hi").over(order))
+    )
     gaps = with_prev.where(F.col("_reach").isNotNull() & (F.col("lo") > F.col("_reach") + 1))
     return gaps.select(
         "vector_id",

@@ -7,6 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from lintab.jobs import vectors
 from lintab.operators import elementwise, products, reductions
 
 
@@ -94,3 +95,11 @@ def test_transpose_swaps_keys(spark):
     a = _cells(spark, {4: np.array([[1.0, 2.0], [3.0, 4.0]])})
     t = elementwise.matrix_transpose(a).where(F.col("mid") == 4).collect()
     assert np.allclose(_dense(t, 2), np.array([[1.0, 3.0], [2.0, 4.0]]))
+
+
+def test_chunk_gaps_are_found_across_ranges(spark, tmp_path):
+    rows = [(1, 10 * i, [0.0] * (10 if i % 7 else 8)) for i in range(60)] + [(1, 100, [0.0] * 150), (1, 100, [0.0]), (None, 0, [0.0]), (None, 5, [0.0])]
+    spark.createDataFrame(rows, "vector_id long, start long, vals array<double>").write.parquet(str(tmp_path / "vector_chunks.parquet"))
+    got = {tuple(r) for r in vectors.chunk_gap_report(spark, str(tmp_path), range_chunks=4).collect()}
+    gaps = {(1, 10 * i + 8, 10 * i + 9, 2) for i in range(0, 60, 7) if not 100 <= 10 * i + 8 < 250}
+    assert got == gaps | {(None, 1, 4, 4)}
