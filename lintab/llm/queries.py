@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lintab.llm import classifier, likelihood, lines, mixing, nearest, passages, pieces, sharding, simhash
+from lintab.llm import classifier, likelihood, lines, mixing, nearest, passages, pieces, runs, sharding, simhash
 from lintab.llm.tables import read_table
 
 #: Least score of a good document.
@@ -86,3 +86,21 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     whole = usable.select(F.col("vec_id").cast("long").alias("id"), F.transform("embedding", lambda v: F.floor(v.cast("double") * 256).cast("double")).alias("vector"))
     best = nearest.top_k(whole, queries=F.col("id") % 50 == 0, k=5)
     return best.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's runs of repeated words: how many, the one with the most periods, and digests of all runs and of the text without their repeats."""
+    found = runs.collapse_periodic_runs(docs).withColumn("runs", F.arrays_zip(F.col("starts").alias("start"), F.col("lengths").alias("length"), F.col("periods").alias("period")))
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    best = found.select("*", most.alias("best"))
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
