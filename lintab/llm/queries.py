@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lintab.llm import classifier, likelihood, lines, mixing, nearest, passages, pieces, runs, sharding, simhash
+from lintab.llm import classifier, likelihood, lines, mixing, nearest, passages, phrases, pieces, runs, sharding, simhash
 from lintab.llm.tables import read_table
 
 #: Least score of a good document.
@@ -104,3 +104,10 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
         F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def collocations_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of two and three words of each language that stand out most from their parts."""
+    found = phrases.collocations(read_table(spark, base_dir, "documents"), min_count=10, max_words=3)
+    best = phrases.best_of_each_language(found, 2000)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
