@@ -3,25 +3,32 @@
 The corpus becomes a relation of word occurrences, sorted by place and kept in
 blocks.  For each length the occurrences of frequent phrases are merge-joined
 with those of the next word, counted by phrase, and cut down to the frequent
-ones before they are extended further.  Only counts by block and phrase are
-shuffled, never single occurrences.
+ones before they are extended further.  Single occurrences stay in their block.
+What is shuffled are packed counts: each block sends its phrases' keys to
+buckets, which add up all blocks' counts and answer which phrases are frequent.
+One block of those that hold a frequent phrase is asked to spell it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from lintab.llm.hashing import word_hashes
 from lintab.llm.tables import saved
 
 #: Bytes of text whose occurrences form one block.
 BLOCK_BYTES = 8 << 20
+#: Keys of phrases, each counted once for every block that holds it, that one bucket adds up.
+BUCKET_KEYS = 2_000_000
 #: Parts in which a language's phrases are ranked before the last ranking.
 RANKED_PARTS = 64
 
@@ -29,16 +36,20 @@ RANKED_PARTS = 64
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _TRANSLATED = bytes.maketrans(_PIECE_ENDS + b"\t", b"." * len(_PIECE_ENDS) + b" ")
 
-# One block's relation: where phrases start (as steps), which phrase each is, and the phrases with their counts.
-# ``steps, items, words`` hold the frequent single words, for extensions.
-_BLOCK = "lang string, block long, at binary, groups binary, phrases array<string>, counts array<long>, steps binary, items binary, words array<string>"
-_TYPES = [pa.string(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.string())]
-_NAMES = [column.split()[0] for column in _BLOCK.split(", ")]
+_BLOCK = (
+    "lang string, block long, n long, at binary, groups binary, counts binary, pairs binary, stems array<string>, stem_keys binary, "
+    "places binary, items binary, words array<string>, spelled array<string>, f array<long>"
+)
+_ASKED = "bucket long, block long, keys binary, counts binary"
+_ANSWER = "bucket long, block long, kept binary, spell binary, f binary"
 
 
-def _batch(*values: object) -> pa.RecordBatch:
-    columns = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) if isinstance(v, pa.Array) else pa.array([v], kind) for v, kind in zip(values, _TYPES)]
-    return pa.record_batch(columns, names=_NAMES)
+def _keys(first: np.ndarray, then: np.ndarray) -> np.ndarray:
+    """Two 64-bit hashes for each pair of such hashes and a word's hash."""
+    mixed = first * np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64) + then * np.array([[0x94D049BB133111EB], [0xD6E8FEB86659FD93]], np.uint64)
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xFF51AFD7ED558CCD)
+    return mixed ^ (mixed >> np.uint64(29))
 
 
 def _packed(places: np.ndarray) -> bytes:
@@ -46,11 +57,62 @@ def _packed(places: np.ndarray) -> bytes:
     return np.diff(places, prepend=0).astype(np.int32).tobytes()
 
 
-def _places(steps: bytes) -> np.ndarray:
+def _unpacked(steps: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int64)
 
 
-def _occurrences(lang: str, block: int, texts: list[bytes]) -> pa.RecordBatch:
+@dataclass
+class Block:
+    """The occurrences of phrases of one length in some texts of one language.
+
+    Phrase ``groups[i]`` starts at place ``at[i]`` and occurs ``counts[groups[i]]``
+    times.  Phrase ``g`` is the stem ``pairs[g] // len(words)`` and the word
+    ``pairs[g] % len(words)``; single words have no stem.  ``places, items`` hold
+    the single words, by which phrases are extended.  ``spelled, f`` are frequent
+    phrases of the length before, with their count in the whole corpus.
+    """
+
+    lang: str
+    block: int
+    at: np.ndarray
+    groups: np.ndarray
+    counts: np.ndarray
+    pairs: np.ndarray
+    stems: pa.Array
+    stem_keys: np.ndarray
+    places: np.ndarray
+    items: np.ndarray
+    words: pa.Array
+    spelled: pa.Array
+    f: np.ndarray
+
+    @classmethod
+    def read(cls, row: dict[str, pa.Scalar]) -> "Block":
+        numbers = {name: np.frombuffer(row[name].as_py(), kind) for name, kind in [("groups", np.int32), ("counts", np.int32), ("pairs", np.int64), ("items", np.int32)]}
+        texts = {name: row[name].values for name in ("stems", "words", "spelled")}
+        places = {name: _unpacked(row[name].as_py()) for name in ("at", "places")}
+        return cls(row["lang"].as_py(), row["block"].as_py(), **numbers, **texts, **places, stem_keys=np.frombuffer(row["stem_keys"].as_py(), np.uint64).reshape(2, -1), f=row["f"].values.to_numpy())
+
+    def written(self) -> pa.RecordBatch:
+        binary = {name: value.tobytes() for name, value in [("groups", self.groups), ("counts", self.counts), ("pairs", self.pairs), ("stem_keys", self.stem_keys), ("items", self.items)]}
+        lists = {"stems": self.stems, "words": self.words, "spelled": self.spelled, "f": pa.array(self.f, pa.int64())}
+        columns = {"lang": pa.array([self.lang], pa.string()), "block": pa.array([self.block], pa.int64()), "n": pa.array([len(self.at)], pa.int64())}
+        columns |= {name: pa.array([value], pa.binary()) for name, value in (binary | {"at": _packed(self.at), "places": _packed(self.places)}).items()}
+        columns |= {name: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for name, values in lists.items()}
+        return pa.record_batch([columns[column.split()[0]] for column in _BLOCK.split(", ")], names=[column.split()[0] for column in _BLOCK.split(", ")])
+
+    def phrases(self, chosen: np.ndarray) -> pa.Array:
+        words = self.words.take(pa.array(self.pairs[chosen] % max(1, len(self.words))))
+        return pc.binary_join_element_wise(self.stems.take(pa.array(self.pairs[chosen] // len(self.words))), words, " ") if len(self.stems) else words
+
+    def keys(self) -> np.ndarray:
+        """Hashes that are equal for equal phrases of a language in all blocks."""
+        lang = np.uint64(xxhash.xxh64_intdigest(self.lang.encode()))
+        words = word_hashes(" ".join(self.words.to_pylist()).encode())[self.pairs % max(1, len(self.words))]
+        return _keys(self.stem_keys[:, self.pairs // len(self.words)] if len(self.stems) else np.full((2, 1), lang), words)
+
+
+def _occurrences(lang: str, block: int, texts: list[bytes]) -> Block:
     """All words of ``texts`` with their places.  A place stays free between pieces, so no phrase crosses their ends."""
     text = b"".join([b"." + text.lower().translate(_TRANSLATED) for text in texts])
     tokens = pa.array(text.replace(b".", b" . ").split(), pa.binary()).dictionary_encode()
@@ -58,7 +120,8 @@ def _occurrences(lang: str, block: int, texts: list[bytes]) -> pa.RecordBatch:
     places = np.flatnonzero(found)
     items = found[places] - 1
     words = tokens.dictionary[1:].cast(pa.string(), safe=False)
-    return _batch(lang, block, _packed(places), items.tobytes(), words, pa.array(np.bincount(items, minlength=len(words))), None, None, None)
+    none, no_texts = np.zeros(0, np.int64), pa.array([], pa.string())
+    return Block(lang, block, places, items, np.bincount(items, minlength=len(words)).astype(np.int32), np.arange(len(words)), no_texts, np.zeros((2, 0), np.uint64), none, none.astype(np.int32), words, no_texts, none)
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +131,7 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def flush() -> Iterator[pa.RecordBatch]:
         nonlocal size, block
         for lang, found in texts.items():
-            yield _occurrences(lang, block, found)
+            yield _occurrences(lang, block, found).written()
             block += 1
         texts.clear()
         size = 0
@@ -83,57 +146,120 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def _only(kept: np.ndarray, places: np.ndarray, groups: np.ndarray, phrases: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The rows of the phrases ``kept``, numbered anew."""
-    number = np.full(len(phrases), -1, np.int32)
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: batch[name][i] for name in batch.schema.names}
+
+
+def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of a block's phrases by bucket, and their buckets in that order."""
+    bucket = (keys[1] % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    return order, bucket[order]
+
+
+def _ask(blocks: DataFrame, buckets: int) -> DataFrame:
+    """The keys and counts of each block's phrases, packed by bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(Block.read, _rows(batches)):
+            keys = block.keys()
+            order, bucket = _dealt(keys, buckets)
+            ends = np.flatnonzero(np.diff(bucket, append=-1)) + 1
+            parts = list(zip([0, *ends[:-1]], ends))
+            sent = [(keys[0, order[a:b]].tobytes(), block.counts[order[a:b]].tobytes()) for a, b in parts]
+            yield pa.record_batch(
+                [pa.array(bucket[ends - 1]), pa.array([block.block] * len(parts), pa.int64()), pa.array([k for k, _ in sent], pa.binary()), pa.array([c for _, c in sent], pa.binary())],
+                names=["bucket", "block", "keys", "counts"],
+            )
+
+    return blocks.mapInArrow(run, _ASKED)
+
+
+def _answer(asked: DataFrame, min_count: int) -> DataFrame:
+    """For each block and bucket: a bit for each phrase, set for frequent ones, and those that this block has to spell, with their counts."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        sizes = [len(keys) // 8 for keys in table["keys"].to_pylist()]
+        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32)
+        _, first, group = np.unique(keys, return_index=True, return_inverse=True)
+        sums = np.zeros(len(first), np.int64)
+        np.add.at(sums, group, counts)
+        frequent = sums >= min_count
+        f = np.zeros(len(keys), np.int64)
+        f[first[frequent]] = sums[frequent]
+        ends = np.cumsum(sizes)[:-1]
+        kept = [np.packbits(part).tobytes() for part in np.split(frequent[group], ends)]
+        spell = [np.flatnonzero(part) for part in np.split(f, ends)]
+        told = [part[chosen].tobytes() for part, chosen in zip(np.split(f, ends), spell)]
+        return pa.table({
+            "bucket": table["bucket"], "block": table["block"], "kept": pa.array(kept, pa.binary()),
+            "spell": pa.array([chosen.astype(np.int32).tobytes() for chosen in spell], pa.binary()), "f": pa.array(told, pa.binary()),
+        })
+
+    return asked.groupBy("bucket").applyInArrow(run, _ANSWER)
+
+
+def _longer(block: Block, answers: list[dict], buckets: int, size: int, last: bool) -> Block:
+    """The block's phrases of one word more than ``size``, and the spelled ones of ``size`` words."""
+    keys = block.keys()
+    order, bucket = _dealt(keys, buckets)
+    starts = np.searchsorted(bucket, [answer["bucket"] for answer in answers])
+    ends = np.searchsorted(bucket, [answer["bucket"] for answer in answers], side="right")
+    bits = [np.unpackbits(np.frombuffer(answer["kept"], np.uint8), count=b - a) for answer, a, b in zip(answers, starts, ends)]
+    spell = [np.frombuffer(answer["spell"], np.int32) + a for answer, a in zip(answers, starts)]
+    none = np.zeros(0, np.int64)
+    spelled = block.phrases(order[np.concatenate([none, *spell])])
+    f = np.frombuffer(b"".join([answer["f"] for answer in answers]), np.int64)
+    if last:
+        ints, no_texts = none.astype(np.int32), pa.array([], pa.string())
+        return Block(block.lang, block.block, none, ints, ints, none, no_texts, np.zeros((2, 0), np.uint64), none, ints, no_texts, spelled, f)
+
+    kept = np.sort(order[np.concatenate([none, *bits]).astype(bool)])
+    number = np.full(len(order), -1, np.int32)
     number[kept] = np.arange(len(kept))
-    stay = number[groups] >= 0
-    return places[stay], number[groups[stay]], phrases.take(pa.array(kept))
-
-
-def _extended(row: dict[str, pa.Scalar], size: int) -> pa.RecordBatch:
-    """The block's relation of phrases of ``size`` words, from that of one word less."""
-    kept = np.sort(row["kept"].values.to_numpy())
-    at, groups, phrases = _only(kept, _places(row["at"].as_py()), np.frombuffer(row["groups"].as_py(), np.int32), row["phrases"].values)
-    if size == 2:
-        places, items, words = at, groups, phrases
-    else:
-        places, items, words = _places(row["steps"].as_py()), np.frombuffer(row["items"].as_py(), np.int32), row["words"].values
-    next_place = at + size - 1
-    found = np.minimum(np.searchsorted(places, next_place), len(places) - 1)
-    joined = places[found] == next_place
+    stay = number[block.groups] >= 0
+    at, groups, stems = block.at[stay], number[block.groups[stay]], block.phrases(kept)
+    places, items, words = (at, groups, stems) if size == 1 else (block.places, block.items, block.words)
+    found = np.minimum(np.searchsorted(places, at + size), len(places) - 1)
+    joined = places[found] == at + size
     pairs, group, counts = np.unique(groups[joined].astype(np.int64) * len(words) + items[found[joined]], return_inverse=True, return_counts=True)
-    longer = pc.binary_join_element_wise(phrases.take(pa.array(pairs // len(words))), words.take(pa.array(pairs % len(words))), " ")
-    return _batch(row["lang"].as_py(), row["block"].as_py(), _packed(at[joined]), group.astype(np.int32).tobytes(), longer, pa.array(counts), _packed(places), items.astype(np.int32).tobytes(), words)
+    return Block(block.lang, block.block, at[joined], group.astype(np.int32), counts.astype(np.int32), pairs, stems, keys[:, kept], places, items, words, spelled, f)
 
 
-def _extend(blocks: DataFrame, kept: DataFrame, size: int) -> DataFrame:
+def _extend(blocks: DataFrame, min_count: int, size: int, last: bool) -> DataFrame:
+    keys = blocks.agg(F.sum(F.octet_length("counts") / 4)).first()[0] or 0
+    buckets = 1 + int(keys) // BUCKET_KEYS
+    answers = _answer(_ask(blocks, buckets), min_count).groupBy("block").agg(F.collect_list(F.struct("bucket", "kept", "spell", "f")).alias("answers"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                yield _extended({name: batch[name][i] for name in batch.schema.names}, size)
+        for row in _rows(batches):
+            answered = sorted(row["answers"].as_py(), key=lambda answer: answer["bucket"])
+            yield _longer(Block.read(row), answered, buckets, size, last).written()
 
-    return blocks.join(kept, "block").mapInArrow(run, _BLOCK)
+    return blocks.join(answers, "block").mapInArrow(run, _BLOCK)
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, lang_col: str = "lang", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """``lang, phrase, size, f`` of all phrases of up to ``max_words`` words with ``min_count`` occurrences, and ``lang, n``, all words of each language."""
+    """``lang, phrase, size, f`` of all phrases of up to ``max_words`` words with ``min_count`` occurrences, and ``lang, n``, all words of each language.
+
+    Phrases are told apart by a 64-bit hash within their bucket.  A bucket holds
+    few enough of them to make a collision there less likely than one in a
+    million, however large the corpus.
+    """
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang")
     slim = docs.where(F.col(text_col).isNotNull()).select(lang, F.col(text_col).cast("binary").alias("text"))
     blocks = saved(slim.mapInArrow(_read_blocks, _BLOCK), "occurrences")
-    totals = blocks.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
     found = []
     for size in range(1, max_words + 1):
-        if size > 1:
-            blocks = saved(_extend(blocks, kept, size), "occurrences")
-        counted = blocks.select("lang", "block", F.posexplode(F.arrays_zip("phrases", "counts")).alias("id", "of")).select("lang", "block", "id", "of.*")
-        sums = counted.groupBy("lang", F.col("phrases").alias("phrase")).agg(F.sum("counts").alias("f"))
-        # Saved, so that the join can split a phrase that very many blocks hold.
-        frequent = saved(sums.where(F.col("f") >= min_count).select("lang", "phrase", F.lit(size).alias("size"), "f"), "frequent")
-        found.append(frequent)
-        same = (counted["lang"] == frequent["lang"]) & (counted["phrases"] == frequent["phrase"])
-        kept = counted.join(frequent, same, "left_semi").groupBy("block").agg(F.collect_list("id").alias("kept"))
-    return reduce(DataFrame.union, found), totals
+        blocks = saved(_extend(blocks, min_count, size, last=size == max_words), "occurrences")
+        spelled = blocks.select("lang", F.explode(F.arrays_zip("spelled", "f")).alias("of"))
+        found.append(spelled.select("lang", F.col("of.spelled").alias("phrase"), F.lit(size).alias("size"), "of.f"))
+    return saved(reduce(DataFrame.union, found), "frequent"), totals
 
 
 def _part(words: Column, start: Column | int, length: Column | int) -> Column:

@@ -49,9 +49,10 @@ def mined(docs, most):
     return sorted(map(tuple, found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score").collect()))
 
 
-@pytest.mark.parametrize("seed, most, block", [(1, 2000, 8 << 20), (2, 5, 8 << 20), (3, 2000, 300)])
-def test_collocations_match_brute_force(spark, monkeypatch, seed, most, block):
+@pytest.mark.parametrize("seed, most, block, bucket", [(1, 2000, 8 << 20, 2_000_000), (2, 5, 8 << 20, 50), (3, 2000, 300, 200)])
+def test_collocations_match_brute_force(spark, monkeypatch, seed, most, block, bucket):
     monkeypatch.setattr(phrases, "BLOCK_BYTES", block)
+    monkeypatch.setattr(phrases, "BUCKET_KEYS", bucket)
     rows = made_up_rows(seed)
     assert mined(spark.createDataFrame(rows, SCHEMA).repartition(3), most) == brute_force(rows, 10, most)
 
