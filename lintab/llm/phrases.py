@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -26,9 +27,9 @@ from lintab.llm.hashing import word_hashes
 from lintab.llm.tables import saved
 
 #: Bytes of text whose occurrences form one block.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Keys of phrases, each counted once for every block that holds it, that one bucket adds up.
-BUCKET_KEYS = 2_000_000
+BUCKET_KEYS = 1_000_000
 #: Parts in which a language's phrases are ranked before the last ranking.
 RANKED_PARTS = 64
 
@@ -36,50 +37,39 @@ RANKED_PARTS = 64
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _TRANSLATED = bytes.maketrans(_PIECE_ENDS + b"\t", b"." * len(_PIECE_ENDS) + b" ")
 
-_BLOCK = (
-    "lang string, block long, n long, at binary, groups binary, counts binary, pairs binary, stems array<string>, stem_keys binary, "
-    "places binary, items binary, words array<string>, spelled array<string>, f array<long>"
-)
+_ARRAYS = {"at": np.int32, "groups": np.int32, "phrases": np.int32, "counts": np.int32, "places": np.int32, "items": np.int32}
+_BLOCK = "lang string, block long, n long, n_phrases long, " + "".join(f"{name} binary, " for name in _ARRAYS) + "words array<string>, spelled array<string>, f array<long>"
 _ASKED = "bucket long, block long, keys binary, counts binary"
 _ANSWER = "bucket long, block long, kept binary, spell binary, f binary"
 
+_NONE, _NO_TEXTS = np.zeros(0, np.int32), pa.array([], pa.string())
 
-def _keys(first: np.ndarray, then: np.ndarray) -> np.ndarray:
-    """Two 64-bit hashes for each pair of such hashes and a word's hash."""
-    mixed = first * np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64) + then * np.array([[0x94D049BB133111EB], [0xD6E8FEB86659FD93]], np.uint64)
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= np.uint64(0xFF51AFD7ED558CCD)
-    return mixed ^ (mixed >> np.uint64(29))
 
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
 
-def _packed(places: np.ndarray) -> bytes:
-    """Increasing places as steps, which compress well."""
-    return np.diff(places, prepend=0).astype(np.int32).tobytes()
 
-
-def _unpacked(steps: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int64)
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), kind)
 
 
 @dataclass
 class Block:
     """The occurrences of phrases of one length in some texts of one language.
 
-    Phrase ``groups[i]`` starts at place ``at[i]`` and occurs ``counts[groups[i]]``
-    times.  Phrase ``g`` is the stem ``pairs[g] // len(words)`` and the word
-    ``pairs[g] % len(words)``; single words have no stem.  ``places, items`` hold
-    the single words, by which phrases are extended.  ``spelled, f`` are frequent
-    phrases of the length before, with their count in the whole corpus.
+    ``phrases`` has a row for each word of a phrase and a column for each
+    phrase.  Phrase ``groups[i]`` starts at place ``at[i]``; phrase ``g`` occurs
+    ``counts[g]`` times.  ``places, items`` are the occurrences of frequent single
+    words, by which phrases are extended.  ``spelled, f`` are frequent phrases of
+    the length before, with their count in the whole corpus.
     """
 
     lang: str
     block: int
     at: np.ndarray
     groups: np.ndarray
+    phrases: np.ndarray
     counts: np.ndarray
-    pairs: np.ndarray
-    stems: pa.Array
-    stem_keys: np.ndarray
     places: np.ndarray
     items: np.ndarray
     words: pa.Array
@@ -88,28 +78,37 @@ class Block:
 
     @classmethod
     def read(cls, row: dict[str, pa.Scalar]) -> "Block":
-        numbers = {name: np.frombuffer(row[name].as_py(), kind) for name, kind in [("groups", np.int32), ("counts", np.int32), ("pairs", np.int64), ("items", np.int32)]}
-        texts = {name: row[name].values for name in ("stems", "words", "spelled")}
-        places = {name: _unpacked(row[name].as_py()) for name in ("at", "places")}
-        return cls(row["lang"].as_py(), row["block"].as_py(), **numbers, **texts, **places, stem_keys=np.frombuffer(row["stem_keys"].as_py(), np.uint64).reshape(2, -1), f=row["f"].values.to_numpy())
+        arrays = {name: _unpacked(row[name].as_py(), kind) for name, kind in _ARRAYS.items()}
+        for name in ("at", "places"):
+            arrays[name] = np.cumsum(arrays[name], dtype=np.int32)
+        columns = row["n_phrases"].as_py()
+        arrays["phrases"] = arrays["phrases"].reshape(-1, columns) if columns else arrays["phrases"][None]
+        return cls(row["lang"].as_py(), row["block"].as_py(), **arrays, words=row["words"].values, spelled=_NO_TEXTS, f=_NONE)
 
     def written(self) -> pa.RecordBatch:
-        binary = {name: value.tobytes() for name, value in [("groups", self.groups), ("counts", self.counts), ("pairs", self.pairs), ("stem_keys", self.stem_keys), ("items", self.items)]}
-        lists = {"stems": self.stems, "words": self.words, "spelled": self.spelled, "f": pa.array(self.f, pa.int64())}
-        columns = {"lang": pa.array([self.lang], pa.string()), "block": pa.array([self.block], pa.int64()), "n": pa.array([len(self.at)], pa.int64())}
-        columns |= {name: pa.array([value], pa.binary()) for name, value in (binary | {"at": _packed(self.at), "places": _packed(self.places)}).items()}
-        columns |= {name: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for name, values in lists.items()}
-        return pa.record_batch([columns[column.split()[0]] for column in _BLOCK.split(", ")], names=[column.split()[0] for column in _BLOCK.split(", ")])
-
-    def phrases(self, chosen: np.ndarray) -> pa.Array:
-        words = self.words.take(pa.array(self.pairs[chosen] % max(1, len(self.words))))
-        return pc.binary_join_element_wise(self.stems.take(pa.array(self.pairs[chosen] // len(self.words))), words, " ") if len(self.stems) else words
+        """One row.  Places are kept as steps, which compress well."""
+        arrays = {name: getattr(self, name).astype(kind, copy=False) for name, kind in _ARRAYS.items()}
+        for name in ("at", "places"):
+            arrays[name] = np.diff(arrays[name], prepend=np.int32(0))
+        plain = {"lang": self.lang, "block": self.block, "n": len(self.at), "n_phrases": self.phrases.shape[-1]}
+        columns = {name: pa.array([value]) for name, value in (plain | {name: _packed(value) for name, value in arrays.items()}).items()}
+        for name, values in {"words": self.words, "spelled": self.spelled, "f": pa.array(self.f, pa.int64())}.items():
+            columns[name] = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        return pa.record_batch(list(columns.values()), names=list(columns))
+
+    def spell(self, chosen: np.ndarray) -> pa.Array:
+        return pc.binary_join_element_wise(*[self.words.take(pa.array(word)) for word in self.phrases[:, chosen]], " ")
 
     def keys(self) -> np.ndarray:
-        """Hashes that are equal for equal phrases of a language in all blocks."""
-        lang = np.uint64(xxhash.xxh64_intdigest(self.lang.encode()))
-        words = word_hashes(" ".join(self.words.to_pylist()).encode())[self.pairs % max(1, len(self.words))]
-        return _keys(self.stem_keys[:, self.pairs // len(self.words)] if len(self.stems) else np.full((2, 1), lang), words)
+        """Two 64-bit hashes for each phrase, equal in all blocks of a language."""
+        keys = np.full((2, self.phrases.shape[-1]), xxhash.xxh64_intdigest(self.lang.encode()), np.uint64)
+        words = word_hashes(" ".join(self.words.to_pylist()).encode())
+        for word in self.phrases:
+            keys = keys * np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64) + words[word] * np.array([[0x94D049BB133111EB], [0xD6E8FEB86659FD93]], np.uint64)
+            keys ^= keys >> np.uint64(32)
+            keys *= np.uint64(0xFF51AFD7ED558CCD)
+            keys ^= keys >> np.uint64(29)
+        return keys
 
 
 def _occurrences(lang: str, block: int, texts: list[bytes]) -> Block:
@@ -120,8 +119,7 @@ def _occurrences(lang: str, block: int, texts: list[bytes]) -> Block:
     places = np.flatnonzero(found)
     items = found[places] - 1
     words = tokens.dictionary[1:].cast(pa.string(), safe=False)
-    none, no_texts = np.zeros(0, np.int64), pa.array([], pa.string())
-    return Block(lang, block, places, items, np.bincount(items, minlength=len(words)).astype(np.int32), np.arange(len(words)), no_texts, np.zeros((2, 0), np.uint64), none, none.astype(np.int32), words, no_texts, none)
+    return Block(lang, block, places, items, np.arange(len(words))[None], np.bincount(items, minlength=len(words)), _NONE, _NONE, words, _NO_TEXTS, _NONE)
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +166,7 @@ def _ask(blocks: DataFrame, buckets: int) -> DataFrame:
             order, bucket = _dealt(keys, buckets)
             ends = np.flatnonzero(np.diff(bucket, append=-1)) + 1
             parts = list(zip([0, *ends[:-1]], ends))
-            sent = [(keys[0, order[a:b]].tobytes(), block.counts[order[a:b]].tobytes()) for a, b in parts]
+            sent = [(keys[0, order[a:b]].tobytes(), _packed(block.counts[order[a:b]])) for a, b in parts]
             yield pa.record_batch(
                 [pa.array(bucket[ends - 1]), pa.array([block.block] * len(parts), pa.int64()), pa.array([k for k, _ in sent], pa.binary()), pa.array([c for _, c in sent], pa.binary())],
                 names=["bucket", "block", "keys", "counts"],
@@ -184,7 +182,7 @@ def _answer(asked: DataFrame, min_count: int) -> DataFrame:
         table = table.sort_by("block")
         sizes = [len(keys) // 8 for keys in table["keys"].to_pylist()]
         keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32)
+        counts = np.concatenate([_unpacked(part, np.int32) for part in table["counts"].to_pylist()])
         _, first, group = np.unique(keys, return_index=True, return_inverse=True)
         sums = np.zeros(len(first), np.int64)
         np.add.at(sums, group, counts)
@@ -203,42 +201,46 @@ def _answer(asked: DataFrame, min_count: int) -> DataFrame:
     return asked.groupBy("bucket").applyInArrow(run, _ANSWER)
 
 
-def _longer(block: Block, answers: list[dict], buckets: int, size: int, last: bool) -> Block:
+def _longer(block: Block, answers: list[dict], buckets: int, size: int, max_words: int) -> Block:
     """The block's phrases of one word more than ``size``, and the spelled ones of ``size`` words."""
-    keys = block.keys()
-    order, bucket = _dealt(keys, buckets)
+    order, bucket = _dealt(block.keys(), buckets)
     starts = np.searchsorted(bucket, [answer["bucket"] for answer in answers])
     ends = np.searchsorted(bucket, [answer["bucket"] for answer in answers], side="right")
     bits = [np.unpackbits(np.frombuffer(answer["kept"], np.uint8), count=b - a) for answer, a, b in zip(answers, starts, ends)]
-    spell = [np.frombuffer(answer["spell"], np.int32) + a for answer, a in zip(answers, starts)]
-    none = np.zeros(0, np.int64)
-    spelled = block.phrases(order[np.concatenate([none, *spell])])
+    spelled = block.spell(order[np.concatenate([_NONE, *[np.frombuffer(answer["spell"], np.int32) + a for answer, a in zip(answers, starts)]])])
     f = np.frombuffer(b"".join([answer["f"] for answer in answers]), np.int64)
-    if last:
-        ints, no_texts = none.astype(np.int32), pa.array([], pa.string())
-        return Block(block.lang, block.block, none, ints, ints, none, no_texts, np.zeros((2, 0), np.uint64), none, ints, no_texts, spelled, f)
+    if size == max_words:
+        return Block(block.lang, block.block, _NONE, _NONE, _NONE[None], _NONE, _NONE, _NONE, _NO_TEXTS, spelled, f)
 
-    kept = np.sort(order[np.concatenate([none, *bits]).astype(bool)])
+    kept = np.sort(order[np.concatenate([_NONE, *bits]).astype(bool)])
     number = np.full(len(order), -1, np.int32)
     number[kept] = np.arange(len(kept))
     stay = number[block.groups] >= 0
-    at, groups, stems = block.at[stay], number[block.groups[stay]], block.phrases(kept)
-    places, items, words = (at, groups, stems) if size == 1 else (block.places, block.items, block.words)
-    found = np.minimum(np.searchsorted(places, at + size), len(places) - 1)
-    joined = places[found] == at + size
-    pairs, group, counts = np.unique(groups[joined].astype(np.int64) * len(words) + items[found[joined]], return_inverse=True, return_counts=True)
-    return Block(block.lang, block.block, at[joined], group.astype(np.int32), counts.astype(np.int32), pairs, stems, keys[:, kept], places, items, words, spelled, f)
-
-
-def _extend(blocks: DataFrame, min_count: int, size: int, last: bool) -> DataFrame:
-    keys = blocks.agg(F.sum(F.octet_length("counts") / 4)).first()[0] or 0
+    at, groups, phrases = block.at[stay], number[block.groups[stay]], block.phrases[:, kept]
+    places, items, words = block.places, block.items, block.words
+    if size == 1:
+        places, items, words, phrases = at, groups, block.words.take(pa.array(kept)), np.arange(len(kept))[None]
+
+    # A longer phrase is frequent only if a frequent one starts at its first word and at its second.
+    goes_on = np.isin(at + 1, at, assume_unique=True)
+    at, groups = at[goes_on], groups[goes_on]
+    last_word = items[np.searchsorted(places, at + size)]
+    pairs, group, counts = np.unique(groups.astype(np.int64) * max(1, len(words)) + last_word, return_inverse=True, return_counts=True)
+    phrases = np.concatenate([phrases[:, pairs // max(1, len(words))], (pairs % max(1, len(words)))[None]])
+    if size + 1 == max_words:
+        at = group = places = items = _NONE
+    return Block(block.lang, block.block, at, group, phrases, counts, places, items, words, spelled, f)
+
+
+def _extend(blocks: DataFrame, min_count: int, size: int, max_words: int) -> DataFrame:
+    keys = blocks.agg(F.sum("n_phrases")).first()[0] or 0
     buckets = 1 + int(keys) // BUCKET_KEYS
     answers = _answer(_ask(blocks, buckets), min_count).groupBy("block").agg(F.collect_list(F.struct("bucket", "kept", "spell", "f")).alias("answers"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             answered = sorted(row["answers"].as_py(), key=lambda answer: answer["bucket"])
-            yield _longer(Block.read(row), answered, buckets, size, last).written()
+            yield _longer(Block.read(row), answered, buckets, size, max_words).written()
 
     return blocks.join(answers, "block").mapInArrow(run, _BLOCK)
 
@@ -256,7 +258,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, lang_col:
     totals = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
     found = []
     for size in range(1, max_words + 1):
-        blocks = saved(_extend(blocks, min_count, size, last=size == max_words), "occurrences")
+        blocks = saved(_extend(blocks, min_count, size, max_words), "occurrences")
         spelled = blocks.select("lang", F.explode(F.arrays_zip("spelled", "f")).alias("of"))
         found.append(spelled.select("lang", F.col("of.spelled").alias("phrase"), F.lit(size).alias("size"), "of.f"))
     return saved(reduce(DataFrame.union, found), "frequent"), totals
