@@ -11,6 +11,7 @@ One block of those that hold a frequent phrase is asked to spell it.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -123,25 +124,28 @@ def _occurrences(lang: str, block: int, texts: list[bytes]) -> Block:
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block for every ``BLOCK_BYTES`` of a language; with many languages, smaller ones bound what a task holds."""
     texts: dict[str, list[bytes]] = {}
-    size, block = 0, TaskContext.get().partitionId() << 32
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        nonlocal size, block
-        for lang, found in texts.items():
-            yield _occurrences(lang, block, found).written()
+    sizes: Counter[str] = Counter()
+    block = TaskContext.get().partitionId() << 32
+
+    def flush(langs: list[str]) -> Iterator[pa.RecordBatch]:
+        nonlocal block
+        for lang in langs:
+            yield _occurrences(lang, block, texts.pop(lang)).written()
+            sizes.pop(lang)
             block += 1
-        texts.clear()
-        size = 0
 
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
-            text = text.as_py()
-            texts.setdefault(lang.as_py(), []).append(text)
-            size += len(text)
-            if size >= BLOCK_BYTES:
-                yield from flush()
-    yield from flush()
+            lang, text = lang.as_py(), text.as_py()
+            texts.setdefault(lang, []).append(text)
+            sizes[lang] += len(text)
+            if sizes[lang] >= BLOCK_BYTES:
+                yield from flush([lang])
+            elif len(sizes) > 4 and sizes.total() >= 4 * BLOCK_BYTES:
+                yield from flush(list(sizes))
+    yield from flush(list(sizes))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
@@ -151,14 +155,14 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
 
 
 def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of a block's phrases by bucket, and their buckets in that order."""
+    """The order of a block's phrases by bucket and key, and their buckets in that order."""
     bucket = (keys[1] % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
+    order = np.lexsort((keys[0], bucket))
     return order, bucket[order]
 
 
 def _ask(blocks: DataFrame, buckets: int) -> DataFrame:
-    """The keys and counts of each block's phrases, packed by bucket."""
+    """The keys and counts of each block's phrases, packed by bucket.  Keys go as differences, byte by byte, which saves what their order tells."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(Block.read, _rows(batches)):
@@ -166,7 +170,7 @@ def _ask(blocks: DataFrame, buckets: int) -> DataFrame:
             order, bucket = _dealt(keys, buckets)
             ends = np.flatnonzero(np.diff(bucket, append=-1)) + 1
             parts = list(zip([0, *ends[:-1]], ends))
-            sent = [(keys[0, order[a:b]].tobytes(), _packed(block.counts[order[a:b]])) for a, b in parts]
+            sent = [(_packed(np.diff(keys[0, order[a:b]], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T), _packed(block.counts[order[a:b]])) for a, b in parts]
             yield pa.record_batch(
                 [pa.array(bucket[ends - 1]), pa.array([block.block] * len(parts), pa.int64()), pa.array([k for k, _ in sent], pa.binary()), pa.array([c for _, c in sent], pa.binary())],
                 names=["bucket", "block", "keys", "counts"],
@@ -180,8 +184,8 @@ def _answer(asked: DataFrame, min_count: int) -> DataFrame:
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        sizes = [len(keys) // 8 for keys in table["keys"].to_pylist()]
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
+        sent = [np.cumsum(np.ascontiguousarray(_unpacked(part, np.uint8).reshape(8, -1).T).view(np.uint64), dtype=np.uint64) for part in table["keys"].to_pylist()]
+        sizes, keys = list(map(len, sent)), np.concatenate(sent)
         counts = np.concatenate([_unpacked(part, np.int32) for part in table["counts"].to_pylist()])
         _, first, group = np.unique(keys, return_index=True, return_inverse=True)
         sums = np.zeros(len(first), np.int64)
@@ -242,7 +246,8 @@ def _extend(blocks: DataFrame, min_count: int, size: int, max_words: int) -> Dat
             answered = sorted(row["answers"].as_py(), key=lambda answer: answer["bucket"])
             yield _longer(Block.read(row), answered, buckets, size, max_words).written()
 
-    return blocks.join(answers, "block").mapInArrow(run, _BLOCK)
+    uncounted = blocks.withColumn("counts", F.lit(_packed(_NONE)))
+    return uncounted.join(answers, "block").mapInArrow(run, _BLOCK)
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, lang_col: str = "lang", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
