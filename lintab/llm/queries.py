@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lintab.llm import classifier, likelihood, lines, mixing, nearest, passages, phrases, pieces, runs, sharding, simhash
+from lintab.llm import classifier, likelihood, lines, mixing, nearest, passages, personal, phrases, pieces, runs, sharding, simhash
 from lintab.llm.tables import read_table
 
 #: Least score of a good document.
@@ -111,3 +111,16 @@ def collocations_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
     found = phrases.collocations(read_table(spark, base_dir, "documents"), min_count=10, max_words=3)
     best = phrases.best_of_each_language(found, 2000)
     return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's counts of strictly valid personal data by kind, a digest of their places, and the places of all that was found."""
+    found = personal.find_personal_data(read_table(spark, base_dir, "documents"))
+    names = F.array(*[F.lit(kind.name) for kind in personal.KINDS])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", F.get(names, span["kind"]), span["start"], span["end"])), ",")
+
+    counts = [F.size(F.filter("strict", lambda span, k=k: span["kind"] == k)).cast("long").alias(f"n_{kind.name}") for k, kind in enumerate(personal.KINDS)]
+    everything = F.array_sort(F.concat("strict", "added"))
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("strict")).cast("binary"), 256).alias("base_sha256"), listed(everything).alias("spans"))
