@@ -121,6 +121,9 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", F.get(names, span["kind"]), span["start"], span["end"])), ",")
 
-    counts = [F.size(F.filter("strict", lambda span, k=k: span["kind"] == k)).cast("long").alias(f"n_{kind.name}") for k, kind in enumerate(personal.KINDS)]
+    def count(number: int) -> Column:
+        return F.size(F.filter("strict", lambda span: span["kind"] == number)).cast("long")
+
+    counts = [count(k).alias(f"n_{kind.name}") for k, kind in enumerate(personal.KINDS)]
     everything = F.array_sort(F.concat("strict", "added"))
     return found.select("doc_id", *counts, F.sha2(listed(F.col("strict")).cast("binary"), 256).alias("base_sha256"), listed(everything).alias("spans"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import random
 import re
 
-from lintab.llm import boosting, personal
+from lintab.llm import boosting, personal, queries
 
 SCHEMA = "doc_id long, text string, strict string, kind int"
 
@@ -83,3 +85,13 @@ def test_trees_predict_held_out_rows():
     model = boosting.BoostedTrees.fit([(features, *of) for features, of in cells.items()])
     right = sum((model.score(features) > 0.5) == positive for features, positive in zip(rows[3000:], truth[3000:]))
     assert right > 0.97 * 3000
+
+
+def test_report_lists_and_counts_spans_by_kind(spark, tmp_path):
+    text = f"x@mail.example, 10.0.0.1 and {made_up_card(random.Random(4))} or +49 30 1234567"
+    spark.createDataFrame([(1, text), (2, None), (3, "10.0.0.1 10.0.0.2")], SCHEMA[:24]).write.parquet(os.path.join(tmp_path, "documents.parquet"))
+    got = {row["doc_id"]: tuple(row)[1:] for row in queries.personal_data(spark, str(tmp_path)).collect()}
+    digest = lambda spans: (hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert got == {
+        1: (1, 1, 1, 1, *digest("email:0:14,ip:16:24,card:29:45,phone:49:63")), 2: (0, 0, 0, 0, *digest("")), 3: (0, 2, 0, 0, *digest("ip:0:8,ip:9:17")),
+    }
