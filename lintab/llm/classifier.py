@@ -35,7 +35,7 @@ def features(text: bytes | None) -> np.ndarray:
     several = np.array([
         len(np.unique(hashes)) / max(1, len(hashes)),
         len(set(lines)) / max(1, len(lines)),
-        len(text) / max(1, len(hashes)) / 10,
+        np.log1p(len(text) / max(1, len(hashes))) / 3,
         np.log1p(len(hashes)) / 10,
         np.log1p(len(text)) / 12,
     ])
@@ -85,6 +85,8 @@ class FactorisationMachine:
                     m += 0.1 * (slope - m)
                     s += 0.001 * (slope**2 - s)
                     v -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
+        if not all(np.isfinite(v).all() for v in values):
+            raise FloatingPointError("the model's weights aren't finite")
         return cls(float(values[0][0]), *values[1:], mean, scale)
 
 
@@ -97,14 +99,15 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_c
     """
     chosen = labels.select(F.col(id_col).cast("long").alias("_id"), F.col("label").cast("int").alias("label")).dropna().groupBy("_id").agg(F.min("label").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("_id"), "_id").limit(sample)
-    found = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select("_id", "label", F.col(text_col).cast("binary").alias("text"))
+    slim = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("binary").alias("text"))
+    found = slim.join(F.broadcast(chosen), "_id").select("_id", "label", "text")
 
     def convert(read: dict[str, list]) -> dict:
-        return {"id": read["_id"], "label": read["label"], "x": [features(text).astype(np.float16).tobytes() for text in read["text"]]}
+        return {"id": read["_id"], "label": read["label"], "x": [features(text).tobytes() for text in read["text"]]}
 
     made = saved(map_columns(found, convert, "id long, label int, x binary"), "features")
     rows = made.groupBy("id").agg(F.min("label").alias("label"), F.min("x").alias("x")).orderBy("id").collect()
-    x = np.frombuffer(b"".join(bytes(r["x"]) for r in rows), np.float16).reshape(-1, WIDTH).astype(np.float32)
+    x = np.frombuffer(b"".join(bytes(r["x"]) for r in rows), np.float32).reshape(-1, WIDTH)
     return FactorisationMachine.fit(x, np.array([r["label"] for r in rows], np.float32))
 
 

@@ -17,8 +17,8 @@ from lintab.llm.tables import map_columns
 
 #: A character without a piece scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: Most stretches whose ids a task remembers.
-REMEMBERED = 100_000
+#: Bytes of stretches and their ids that a task remembers, about.
+REMEMBERED_BYTES = 128 << 20
 #: Pieces hold blanks at their start only and no line ends, so no piece reaches across these cuts.
 _STRETCH = re.compile(r"\n| *[^ \n]+| +")
 
@@ -27,6 +27,22 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+class Memory(dict):
+    """The ids of stretches, forgotten all at once when they take more than ``REMEMBERED_BYTES``."""
+
+    held = 0
+
+    def add(self, stretch: str, ids: bytes) -> None:
+        self[stretch] = ids
+        # The objects themselves take about 200 bytes.
+        self.held += 200 + 4 * len(stretch) + len(ids)
+
+    def tidy(self) -> None:
+        if self.held > REMEMBERED_BYTES:
+            self.clear()
+            self.held = 0
+
+
 @dataclass(frozen=True)
 class Pieces:
     """A vocabulary: texts with their scores and ids, the ids of single bytes, and the id of an unknown character."""
@@ -55,6 +71,11 @@ class Pieces:
     def worst(self) -> float:
         return min((score for _, score in self.scores.values()), default=0.0) - UNKNOWN_PENALTY
 
+    @cached_property
+    def characters(self) -> frozenset[str]:
+        """The characters that are pieces themselves."""
+        return frozenset(text for text in self.scores if len(text) == 1)
+
     @cached_property
     def cuts(self) -> bool:
         """Whether texts can be cut before blanks and around line ends."""
@@ -65,9 +86,22 @@ class Pieces:
 
         The automaton reports, at each position, all pieces that end there, from
         the longest on along its output links; each may improve the position's
-        best score.  A position is final once the automaton has passed it.
+        best score.  A position is final once the automaton has passed it; only then
+        may a character without a piece lead on from it.
         """
         best, back = [0.0] + [float("-inf")] * len(text), [(0, 0)] * (len(text) + 1)
+        if self.characters.issuperset(text):
+            for end, found in self.automaton.iter(text):
+                size, _, score = found
+                score += best[end + 1 - size]
+                if score > best[end + 1]:
+                    best[end + 1], back[end + 1] = score, found
+            ids, end = [], len(text)
+            while end:
+                size, piece, _ = back[end]
+                ids.append(piece)
+                end -= size
+            return ids[::-1]
         at = 0
 
         def pass_to(end: int) -> None:
@@ -91,15 +125,14 @@ class Pieces:
             end -= size
         return ids[::-1]
 
-    def encode(self, text: str, known: dict[str, bytes]) -> np.ndarray:
+    def encode(self, text: str, known: Memory) -> np.ndarray:
         """The ids of a whole text, after a blank put before it.  ``known`` remembers what stretches gave."""
         if not text:
             return np.zeros(0, np.int32)
         stretches = _STRETCH.findall(" " + text) if self.cuts else [" " + text]
-        if len(known) > REMEMBERED:
-            known.clear()
+        known.tidy()
         for new in set(stretches).difference(known):
-            known[new] = np.array(self.segment(new), np.int32).tobytes()
+            known.add(new, np.array(self.segment(new), np.int32).tobytes())
         return np.frombuffer(b"".join(map(known.__getitem__, stretches)), np.int32)
 
     @cached_property
@@ -118,7 +151,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", te
     Null and empty texts have no ids.  Repeated rows are encoded one by one.
     With a vocabulary that has all single bytes every text decodes exactly.
     """
-    known: dict[str, bytes] = {}
+    known = Memory()
 
     def convert(read: dict[str, list]) -> dict:
         texts = [text or "" for text in read["text"]]

@@ -36,6 +36,15 @@ def test_classifier_without_labels_or_texts(spark):
     assert np.allclose(scores, 0.5, atol=0.01)
 
 
+def test_one_very_long_word_spoils_no_score(spark):
+    """Also with extra columns that have the names of the fit's own."""
+    texts = [f"plain words number {i} and more of them" if i % 2 else "### !!! ###" for i in range(40)] + ["x" * 1_000_000]
+    docs = spark.createDataFrame([(i, text, "clash", 1) for i, text in enumerate(texts)], "doc_id long, text string, label string, _id int")
+    model = classifier.fit_on_sample(docs, spark.createDataFrame([(i, i % 2) for i in range(41)], "doc_id long, label int"))
+    scores = [r[0] for r in docs.select(classifier.quality_score(model, F.col("text"))).collect()]
+    assert len(scores) == 41 and all(0 <= score <= 1 for score in scores) and scores[1] > 0.5 > scores[0]
+
+
 def test_top_k_is_exact(spark, monkeypatch):
     monkeypatch.setattr(nearest, "BLOCK", 60)
     monkeypatch.setattr(nearest, "STEP", 7)

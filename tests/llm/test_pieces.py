@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from lintab.llm.pieces import Pieces, decode_documents, default_model, encode_documents
+from lintab.llm.pieces import Memory, Pieces, decode_documents, default_model, encode_documents
 
 #: Made-up texts with odd blanks, line ends, marks and characters without a piece.
 TEXTS = ["", " ", "a", "  two  blanks ", "line\nend \n\n next\t tab", "▁ mark ▁▁", "日本語 ünï 🙂🙂", "<s> </s> <0x0A>", "\r\n\x00", "long " * 3000]
@@ -45,7 +45,7 @@ def test_best_segmentation_is_the_library_s(tmp_path):
     own = Pieces.load(str(tmp_path / "made_up.model"))
     for _ in range(300):
         text = "".join(draw.choices("abcd é", k=draw.randrange(1, 40)))
-        ids, theirs = own.encode(text, {}).tolist(), library.encode(text)
+        ids, theirs = own.encode(text, Memory()).tolist(), library.encode(text)
         total = lambda found: sum(map(library.get_score, found))
         # Equal pieces in another order score alike but for rounding.
         assert ids == theirs or sorted(ids) == sorted(theirs) and abs(total(ids) - total(theirs)) < 1e-4, text
