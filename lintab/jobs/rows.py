@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintab.functions.arith import is_finite
 from lintab.operators.dense import dense_dot, row_normal_equations
+from lintab.session import new_work_dir
 from lintab.sources.rows import complete_rows, has_null_element, latest_rows, row_cells
 from lintab.sources.tables import read_table
 from lintab.udf import ship_by_value
@@ -68,6 +71,11 @@ def fit_rows(spark: SparkSession, base: str) -> DataFrame:
     return complete_rows(read_table(spark, base, "row_arrays")).where(F.col("label").isNotNull())
 
 
+def finite_fit_rows(spark: SparkSession, base: str) -> DataFrame:
+    """``fit_rows`` without rows that hold NaN or an infinite value, which would spoil a whole fit."""
+    return fit_rows(spark, base).where(is_finite("label") & ~F.exists("vals", lambda v: ~is_finite(v)))
+
+
 def normal_equations(spark: SparkSession, base: str) -> DataFrame:
     """``Xᵀ·X`` (part 'gram') and ``Xᵀ·y`` (part 'rhs') of every regression data set."""
     ne = row_normal_equations(fit_rows(spark, base))
@@ -135,6 +143,25 @@ def _solve_factors(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"matrix_id": row.matrix_id, "j": np.arange(row.width), "weight": weights})
 
 
+def _row_blocks(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with their data set's ``width`` and a ``block`` of bounded size, and ``matrix_id, width, blocks``."""
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks")
+    sizes = rows.groupBy("matrix_id").agg(F.max(F.size("vals")).alias("width"), blocks).where("width > 0")
+    block = F.pmod(F.xxhash64("row_idx"), "blocks").alias("block")
+    return rows.join(sizes, "matrix_id").select("matrix_id", "row_idx", "width", "vals", "label", block), sizes
+
+
+def _factors(dealt: DataFrame, sizes: DataFrame) -> DataFrame:
+    """One triangular QR factor of ``[X | label]`` for each data set."""
+    factors = dealt.drop("row_idx").groupBy("matrix_id", "block").applyInPandas(_factor_rows, _FACTOR_SCHEMA)
+    most = sizes.agg(F.max("blocks")).first()[0] or 0
+    while most > 1:
+        upper = F.floor(F.col("block") / FAN_IN).alias("upper")
+        factors = factors.groupBy("matrix_id", upper).applyInPandas(_combine_factors, _FACTOR_SCHEMA)
+        most = -(-most // FAN_IN)
+    return factors
+
+
 def least_squares_weights(rows: DataFrame) -> DataFrame:
     """``matrix_id, j, weight`` minimizing ``sum (X·w - label)**2`` per data set.
 
@@ -144,20 +171,74 @@ def least_squares_weights(rows: DataFrame) -> DataFrame:
     features keep their digits.  Of several minimizers the shortest is taken.
     Short rows count as having zeros at their end.
     """
-    blocks = F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks")
-    sizes = rows.groupBy("matrix_id").agg(F.max(F.size("vals")).alias("width"), blocks).where("width > 0")
-    dealt = rows.join(sizes, "matrix_id").select("matrix_id", "width", "vals", "label", F.pmod(F.xxhash64("row_idx"), "blocks").alias("block"))
-    factors = dealt.groupBy("matrix_id", "block").applyInPandas(_factor_rows, _FACTOR_SCHEMA)
-    most = sizes.agg(F.max("blocks")).first()[0] or 0
-    while most > 1:
-        upper = F.floor(F.col("block") / FAN_IN).alias("upper")
-        factors = factors.groupBy("matrix_id", upper).applyInPandas(_combine_factors, _FACTOR_SCHEMA)
-        most = -(-most // FAN_IN)
-    return factors.mapInPandas(_solve_factors, "matrix_id long, j long, weight double")
+    return _factors(*_row_blocks(rows)).mapInPandas(_solve_factors, "matrix_id long, j long, weight double")
 
 
 def least_squares_fit(spark: SparkSession, base: str) -> DataFrame:
-    return least_squares_weights(fit_rows(spark, base))
+    return least_squares_weights(finite_fit_rows(spark, base))
+
+
+def run_least_squares_fit(spark: SparkSession, base: str, weights: str) -> None:
+    """Write the fitted weights, keyed by ``matrix_id`` and ``j``."""
+    least_squares_fit(spark, base).write.mode("overwrite").parquet(weights)
+
+
+def _influence_of_block(rows: pd.DataFrame, factor: pd.DataFrame) -> pd.DataFrame:
+    """Residual and leverage of a block's rows.
+
+    With ``R = U·S·Vᵀ`` for the factor of columns scaled to length 1, the rows of
+    ``X·V/S`` are orthonormal coordinates, so a row's leverage is its squared
+    length there.  Directions without weight, from dependent columns, are left out.
+    """
+    if rows.empty or factor.empty:
+        return pd.DataFrame({"matrix_id": [], "row_idx": [], "residual": [], "leverage": [], "rank": []})
+    width, n = int(factor["width"][0]), int(factor["n"][0])
+    table = _read_factor(factor["factor"][0], width)
+    scale = np.linalg.norm(table[:, :-1], axis=0)
+    scale[scale == 0] = 1
+    u, s, vt = np.linalg.svd(table[:, :-1] / scale, full_matrices=False)
+    kept = s > np.finfo(float).eps * max(n, width) * max(s.max(initial=0), np.finfo(float).tiny)
+    x = np.zeros((len(rows), width))
+    for row, vals in zip(x, rows["vals"]):
+        row[: len(vals)] = vals
+    places = (x / scale) @ (vt[kept].T / s[kept])
+    residual = rows["label"].to_numpy() - places @ (u[:, kept].T @ table[:, -1])
+    leverage = np.minimum((places**2).sum(axis=1), 1.0)
+    return pd.DataFrame({"matrix_id": rows["matrix_id"], "row_idx": rows["row_idx"], "residual": residual, "leverage": leverage, "rank": int(kept.sum())})
+
+
+def row_influence(rows: DataFrame) -> DataFrame:
+    """``matrix_id, row_idx, residual, leverage, distance``: how strongly each row pulls its data set's least-squares fit.
+
+    ``leverage`` is how much a row's own label moves its prediction.  ``distance``
+    (Cook's) joins it with the residual; it is null where the fit leaves nothing
+    to compare with: as many independent features as rows, a row that alone
+    decides its prediction, or a perfect fit.
+    """
+    dealt, sizes = _row_blocks(rows)
+    factors = _factors(dealt, sizes).select("matrix_id", "width", "n", "factor").join(sizes.select("matrix_id", "blocks"), "matrix_id")
+    copies = factors.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    schema = "matrix_id long, row_idx long, residual double, leverage double, rank long"
+    key = ["matrix_id", "block"]
+    path = os.path.join(new_work_dir(rows.sparkSession, "influence"), "rows")
+    dealt.groupBy(*key).cogroup(copies.groupBy(*key)).applyInPandas(_influence_of_block, schema).write.parquet(path)
+    placed = rows.sparkSession.read.schema(schema).parquet(path)
+
+    spread = dealt.groupBy("matrix_id").agg(F.sum(F.col("label") * F.col("label")).alias("size"))
+    sums = placed.groupBy("matrix_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("residual") * F.col("residual")).alias("sse")).join(spread, "matrix_id")
+    e, h, p = F.col("residual"), F.col("leverage"), F.col("rank")
+    told = (F.col("n") > p) & (p > 0) & (h < 1 - 1e-9) & (F.col("sse") > 1e-18 * F.col("size"))
+    distance = F.when(told, e * e * h / (p * (F.col("sse") / (F.col("n") - p)) * (1 - h) * (1 - h)))
+    fitted = placed.join(sums, "matrix_id").select("matrix_id", "row_idx", "residual", "leverage", distance.alias("distance"))
+    # Data sets without any feature have no factor; nothing predicts their labels.
+    bare = rows.groupBy("matrix_id").agg(F.max(F.size("vals")).alias("width")).where("width = 0")
+    unfitted = rows.join(bare, "matrix_id", "left_semi").select("matrix_id", "row_idx", F.col("label").cast("double"), F.lit(0.0), F.lit(None).cast("double"))
+    return fitted.union(unfitted)
+
+
+def regression_row_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Residual, leverage and Cook's distance of every row that a data set's fit uses."""
+    return row_influence(finite_fit_rows(spark, base))
 
 
 def _weight_arrays(weights: DataFrame) -> DataFrame:
@@ -178,7 +259,7 @@ def least_squares_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 def least_squares_fit_quality(spark: SparkSession, base: str) -> DataFrame:
     """Rows used, root-mean-square error and R² of each data set's fit."""
-    rows = fit_rows(spark, base)
+    rows = finite_fit_rows(spark, base)
     weights = _weight_arrays(least_squares_weights(rows))
     scored = rows.join(weights, "matrix_id", "inner").select(
         "matrix_id", "label", (dense_dot("vals", "weights") - F.col("label")).alias("_e")

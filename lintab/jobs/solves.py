@@ -113,23 +113,32 @@ def cg_trace(spark: SparkSession, base: str, state_dir: str | None = None) -> Da
     )
 
 
-def run_solve_requests(spark: SparkSession, base: str, out: str, state_dir: str | None = None) -> None:
+def run_solve_requests(spark: SparkSession, base: str, out: str, state_dir: str | None = None, cells: DataFrame | None = None) -> None:
     """Write ``solutions``, ``status`` and ``trace`` tables under ``out``.
 
     With a ``state_dir`` from a stopped run, the solve resumes where it stopped.
     """
-    checked, result, cells, rhs = solve_requests(spark, base, state_dir=state_dir)
+    checked, result, cells, rhs = solve_requests(spark, base, cells=cells, state_dir=state_dir)
     _solution(result).write.mode("overwrite").parquet(os.path.join(out, "solutions"))
     _status_table(checked, result, cells, rhs).write.mode("overwrite").parquet(os.path.join(out, "status"))
     result.trace.withColumnRenamed("sid", "request_id").write.mode("overwrite").parquet(os.path.join(out, "trace"))
 
 
+def _updated_cells(spark: SparkSession, base: str) -> DataFrame:
+    return current_matrices(spark, base, only=requested_matrices(spark, base))
+
+
 def solve_updated_systems(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Solutions of every valid request against the matrices with cell edits applied."""
-    _, result, _, _ = solve_requests(spark, base, cells=current_matrices(spark, base, only=requested_matrices(spark, base)), state_dir=state_dir)
+    _, result, _, _ = solve_requests(spark, base, cells=_updated_cells(spark, base), state_dir=state_dir)
     return _solution(result)
 
 
+def run_solve_updated_systems(spark: SparkSession, base: str, out: str, state_dir: str | None = None) -> None:
+    """``run_solve_requests`` against the matrices with cell edits applied."""
+    run_solve_requests(spark, base, out, state_dir, cells=_updated_cells(spark, base))
+
+
 def residual_norm(spark: SparkSession, base: str) -> DataFrame:
     """``‖A·x0 - b‖`` per request whose matrix, right-hand side and named start exist."""
     cells = assembled(spark, base, only=requested_matrices(spark, base))
