@@ -131,8 +131,9 @@ class Pieces:
             return np.zeros(0, np.int32)
         stretches = _STRETCH.findall(" " + text) if self.cuts else [" " + text]
         known.tidy()
-        for new in set(stretches).difference(known):
-            known.add(new, np.array(self.segment(new), np.int32).tobytes())
+        for stretch in stretches:
+            if stretch not in known:
+                known.add(stretch, np.array(self.segment(stretch), np.int32).tobytes())
         return np.frombuffer(b"".join(map(known.__getitem__, stretches)), np.int32)
 
     @cached_property
