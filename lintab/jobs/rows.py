@@ -143,20 +143,23 @@ def _solve_factors(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"matrix_id": row.matrix_id, "j": np.arange(row.width), "weight": weights})
 
 
-def _row_blocks(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows with their data set's ``width`` and a ``block`` of bounded size, and ``matrix_id, width, blocks``."""
+def _row_blocks(rows: DataFrame, folds: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The rows with their data set's ``width`` and a ``block`` of bounded size, and ``matrix_id, width, blocks``.
+
+    The remainder of ``block`` by ``folds`` is that of ``row_idx``.
+    """
     blocks = F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks")
     sizes = rows.groupBy("matrix_id").agg(F.max(F.size("vals")).alias("width"), blocks).where("width > 0")
-    block = F.pmod(F.xxhash64("row_idx"), "blocks").alias("block")
+    block = (F.pmod(F.xxhash64("row_idx"), "blocks") * folds + F.pmod("row_idx", F.lit(folds))).alias("block")
     return rows.join(sizes, "matrix_id").select("matrix_id", "row_idx", "width", "vals", "label", block), sizes
 
 
-def _factors(dealt: DataFrame, sizes: DataFrame) -> DataFrame:
-    """One triangular QR factor of ``[X | label]`` for each data set."""
+def _factors(dealt: DataFrame, sizes: DataFrame, folds: int = 1) -> DataFrame:
+    """One triangular QR factor of ``[X | label]`` for each data set and fold, which ``block`` then names."""
     factors = dealt.drop("row_idx").groupBy("matrix_id", "block").applyInPandas(_factor_rows, _FACTOR_SCHEMA)
     most = sizes.agg(F.max("blocks")).first()[0] or 0
     while most > 1:
-        upper = F.floor(F.col("block") / FAN_IN).alias("upper")
+        upper = (F.floor(F.col("block") / (folds * FAN_IN)) * folds + F.pmod("block", F.lit(folds))).alias("upper")
         factors = factors.groupBy("matrix_id", upper).applyInPandas(_combine_factors, _FACTOR_SCHEMA)
         most = -(-most // FAN_IN)
     return factors
@@ -241,6 +244,77 @@ def regression_row_influence(spark: SparkSession, base: str) -> DataFrame:
     return row_influence(finite_fit_rows(spark, base))
 
 
+# --- ridge regression ---------------------------------------------------------
+
+PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
+FOLDS = 5
+#: Errors this close, relative to the smallest, count as equal.
+_TIE = 1e-9
+
+_RIDGE_SCHEMA = "matrix_id long, penalty double, cv_mse double, chosen boolean, weights array<double>"
+
+
+def _ridge_weights(tables: list[np.ndarray], width: int) -> np.ndarray:
+    """One column of weights for each penalty, from the stacked factors of the rows to fit."""
+    if not tables:
+        return np.zeros((width, len(PENALTIES)))
+    table = np.concatenate(tables)
+    u, s, vt = np.linalg.svd(table[:, :-1], full_matrices=False)
+    shrunk = s[:, None] / (s[:, None] ** 2 + np.array(PENALTIES))
+    return vt.T @ (shrunk * (u.T @ table[:, -1])[:, None])
+
+
+def _choose_penalty(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Errors of every penalty on rows it was not fitted on, and the weights of the best one.
+
+    A fold's factor keeps the length of ``X·w - label`` for every ``w``, so the
+    errors on its rows are read off the factor.
+    """
+    width = int(pdf["width"].iloc[0])
+    tables = [_read_factor(f, width) for f in pdf["factor"]]
+    errors = np.zeros(len(PENALTIES))
+    for i, held_out in enumerate(tables):
+        weights = _ridge_weights(tables[:i] + tables[i + 1 :], width)
+        errors += ((held_out[:, :-1] @ weights - held_out[:, -1:]) ** 2).sum(axis=0)
+    errors /= pdf["n"].sum()
+    best = int(np.flatnonzero(errors <= errors.min() * (1 + _TIE))[-1])
+    chosen = np.arange(len(PENALTIES)) == best
+    refitted = _ridge_weights(tables, width)[:, best]
+    return pd.DataFrame({"matrix_id": pdf["matrix_id"].iloc[0], "penalty": PENALTIES, "cv_mse": errors, "chosen": chosen, "weights": [refitted if c else None for c in chosen]})
+
+
+def ridge_penalties(rows: DataFrame) -> DataFrame:
+    """``matrix_id, penalty, cv_mse, chosen, weights``: how well each ridge penalty predicts unseen rows.
+
+    A row's fold is its ``row_idx`` modulo ``FOLDS``; its error comes from
+    weights fitted without that fold.  The rows are read once, into one QR factor
+    for each fold; all penalties share one decomposition.  ``weights``, refitted on all
+    rows, are given for the chosen penalty: the best, or the largest of equally good ones.
+    """
+    found = _factors(*_row_blocks(rows, FOLDS), FOLDS).groupBy("matrix_id").applyInPandas(_choose_penalty, _RIDGE_SCHEMA)
+    # Without any feature every penalty predicts 0.
+    bare = rows.groupBy("matrix_id").agg(F.max(F.size("vals")).alias("width"), F.avg(F.col("label") * F.col("label")).alias("cv_mse"))
+    penalty = F.explode(F.array(*map(F.lit, PENALTIES))).alias("penalty")
+    unfitted = bare.where("width = 0").select("matrix_id", penalty, "cv_mse")
+    last = F.col("penalty") == max(PENALTIES)
+    return found.union(unfitted.select("*", last, F.when(last, F.array().cast("array<double>"))))
+
+
+def choose_ridge_penalty(spark: SparkSession, base: str) -> DataFrame:
+    """Cross-validated error of every ridge penalty for each regression data set, with the best one marked."""
+    return ridge_penalties(finite_fit_rows(spark, base)).drop("weights")
+
+
+def run_choose_ridge_penalty(spark: SparkSession, base: str, penalties: str, weights: str) -> None:
+    """Write the penalties with their errors, and the weights refitted with the chosen one by ``matrix_id`` and ``j``."""
+    path = os.path.join(new_work_dir(spark, "ridge"), "penalties")
+    ridge_penalties(finite_fit_rows(spark, base)).write.parquet(path)
+    found = spark.read.schema(_RIDGE_SCHEMA).parquet(path)
+    found.drop("weights").write.mode("overwrite").parquet(penalties)
+    refitted = found.where("chosen").select("matrix_id", F.posexplode("weights").alias("j", "weight"))
+    refitted.select("matrix_id", F.col("j").cast("long"), "weight").write.mode("overwrite").parquet(weights)
+
+
 def _weight_arrays(weights: DataFrame) -> DataFrame:
     """One array of weights per data set, in position order (k values, bounded by the feature count)."""
     return weights.groupBy("matrix_id").agg(

@@ -1,4 +1,4 @@
-"""Influence of regression rows against plain NumPy, and the job that writes weights."""
+"""Influence of regression rows and ridge penalties against plain NumPy, and the jobs that write weights."""
 
 from __future__ import annotations
 
@@ -50,3 +50,39 @@ def test_one_bad_value_spoils_no_fit(spark, tmp_path):
     rows.run_least_squares_fit(spark, str(tmp_path), str(tmp_path / "weights"))
     got = {(r.matrix_id, r.j): r.weight for r in spark.read.parquet(str(tmp_path / "weights")).collect()}
     assert got == {(m, j): pytest.approx([2.0, 1.0][j]) for m in (1, 2) for j in (0, 1)}
+
+
+def plain_ridge(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
+    return np.linalg.solve(x.T @ x + penalty * np.eye(x.shape[1]), x.T @ y)
+
+
+def test_ridge_penalties_match_numpy(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rows, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(rows, "FAN_IN", 3)
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(120, 6)) * [1, 1, 30, 0.1, 1, 1]
+    # Data set 2 repeats a column, 3 has fewer rows than features, 4 has all rows in one fold, 5 only zeros.
+    sets = {1: x, 2: np.column_stack([x, x[:, 0]]), 3: x[:4], 4: x[:9], 5: x[:20] * 0}
+    index = {m: np.arange(len(v)) * (5 if m == 4 else 1) - 10 for m, v in sets.items()}
+    labels = {m: v[:, 0] * 3 + draw.normal(size=len(v)) * 2 for m, v in sets.items()}
+    table = [(m, int(index[m][i]), [float(v) for v in row], float(labels[m][i])) for m, found in sets.items() for i, row in enumerate(found)]
+    table += [(6, 0, [], 3.0), (6, 1, [], 1.0), (1, 500, [float("nan")] * 6, 1.0)]
+    whole = spark.createDataFrame(table, SCHEMA).select(F.monotonically_increasing_id().alias("row_key"), "*", F.current_timestamp().alias("loaded_at"))
+    whole.write.parquet(str(tmp_path / "row_arrays.parquet"))
+    rows.run_choose_ridge_penalty(spark, str(tmp_path), str(tmp_path / "penalties"), str(tmp_path / "weights"))
+    got: dict[int, dict[float, tuple]] = {}
+    for r in spark.read.parquet(str(tmp_path / "penalties")).collect():
+        got.setdefault(r.matrix_id, {})[r.penalty] = (r.cv_mse, r.chosen)
+    weights: dict[int, dict[int, float]] = {}
+    for r in spark.read.parquet(str(tmp_path / "weights")).collect():
+        weights.setdefault(r.matrix_id, {})[r.j] = r.weight
+    assert got.pop(6) == {p: (5.0, p == 1000) for p in rows.PENALTIES} and 6 not in weights
+    for m, found in sets.items():
+        fold, y = index[m] % 5, labels[m]
+        errors = {}
+        for p in rows.PENALTIES:
+            fits = {f: plain_ridge(found[fold != f], y[fold != f], p) for f in set(fold)}
+            errors[p] = np.mean([(row @ fits[f] - label) ** 2 for row, f, label in zip(found, fold, y)])
+        best = max(p for p in errors if errors[p] <= min(errors.values()) * (1 + 1e-9))
+        assert got[m] == {p: (pytest.approx(errors[p], rel=1e-7), p == best) for p in rows.PENALTIES}
+        assert np.allclose([weights[m][j] for j in range(found.shape[1])], plain_ridge(found, y, best), rtol=1e-6, atol=1e-9)
