@@ -1,14 +1,15 @@
-"""Reproducible random test data from ``random_specs`` and the demo systems built from it."""
+"""Reproducible random test data from ``random_specs``, and random systems built and solved from specs."""
 
 from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintab.operators.generate import random_matrices, random_spd_matrices, random_vectors
-from lintab.plans.cg import cg_solve_many, true_residual_norms
+from lintab.plans.cg import cg_solve_many, factored_product, true_residual_norms
 from lintab.session import new_work_dir
 from lintab.sources.cells import normalized_kind
 from lintab.sources.tables import read_table
@@ -70,3 +71,53 @@ def demo_random_system(spark: SparkSession, base: str, work_dir: str | None = No
         F.col("iterations").cast("int"),
         F.col("true_residual").alias("residual_norm"),
     )
+
+
+def random_system_factors(specs: DataFrame) -> DataFrame:
+    """Cells ``matrix_id, row_idx, col_idx, val, weight`` of ``N``, with ``N·W·Nᵀ`` the matrix of each spec.
+
+    ``N = [M | 1 | I]``: the random matrix weighs ``matrix_scale``, a column of ones
+    (key -1) brings ``matrix_shift`` to every cell, and unit columns (keys from
+    ``n``) bring ``diagonal_shift`` to the diagonal.
+    """
+    weigh = lambda name, default: F.coalesce(name, F.lit(default)).alias("weight")
+    drawn = random_matrices(specs, ["spec_id"]).join(specs.select("spec_id", weigh("matrix_scale", 1.0)), "spec_id")
+    keys = specs.select("spec_id", "n", "draw_key", "matrix_shift", "diagonal_shift")
+    rows = random_vectors(keys, ["spec_id"]).select("spec_id", "idx").join(keys, "spec_id")
+    ones = rows.select("spec_id", "idx", F.lit(-1).cast("long"), F.lit(1.0), weigh("matrix_shift", 0.0))
+    units = rows.select("spec_id", "idx", F.col("idx") + F.col("n"), F.lit(1.0), weigh("diagonal_shift", 0.0))
+    return drawn.select("spec_id", "row_idx", "col_idx", "val", "weight").union(ones).union(units).withColumnRenamed("spec_id", "matrix_id")
+
+
+def solve_random_systems(specs: DataFrame) -> DataFrame:
+    """``spec_id, n, status, iterations, residual_norm`` of the random system of every spec with unknowns.
+
+    A step costs as much as the random matrix has cells: its product with its own
+    transpose is never formed.
+    """
+    spark = specs.sparkSession
+    root = new_work_dir(spark, "random-systems")
+    specs = specs.where("n >= 1")
+    random_system_factors(specs).write.parquet(os.path.join(root, "factors"))
+    random_vectors(specs, ["spec_id"], scale="vector_scale", shift="vector_shift").withColumnRenamed("spec_id", "sid").write.parquet(os.path.join(root, "rhs"))
+    factors = spark.read.parquet(os.path.join(root, "factors")).persist(StorageLevel.MEMORY_AND_DISK)
+    rhs = spark.read.parquet(os.path.join(root, "rhs"))
+    systems = specs.select(F.col("spec_id").alias("sid"), F.col("spec_id").alias("matrix_id"), F.lit(DEMO_TOL).alias("tol"), F.lit(DEMO_MAX_ITER).alias("max_iter"))
+    product = factored_product(factors)
+    try:
+        no_cells = spark.createDataFrame([], "matrix_id long, row_idx long, col_idx long, val double")
+        result = cg_solve_many(systems, no_cells, rhs, state_dir=os.path.join(root, "solve"), product=product)
+        found = product(result.solution.select("sid", F.col("sid").alias("mid"), "idx", F.col("x").alias("p")), None)
+        off = F.coalesce("ap", F.lit(0.0)) - F.col("val")
+        norms = rhs.join(found, ["sid", "idx"], "left").groupBy("sid").agg(F.sqrt(F.sum(off * off)).alias("residual_norm"))
+        norms.write.parquet(os.path.join(root, "norms"))
+    finally:
+        factors.unpersist()
+    norms = spark.read.schema("sid long, residual_norm double").parquet(os.path.join(root, "norms"))
+    told = result.status.join(norms, "sid").withColumnRenamed("sid", "spec_id").join(specs.select("spec_id", "n"), "spec_id")
+    return told.select("spec_id", F.col("n").cast("long"), "status", F.col("iterations").cast("int"), "residual_norm")
+
+
+def solve_from_random_specs(spark: SparkSession, base: str) -> DataFrame:
+    """Generate and solve the random system of every row of ``system_specs``."""
+    return solve_random_systems(read_table(spark, base, "system_specs"))
