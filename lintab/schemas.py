@@ -111,6 +111,17 @@ RANDOM_SPECS = _schema(
     ("vector_shift", DoubleType()),
 )
 
+SYSTEM_SPECS = _schema(
+    ("spec_id", LongType()),
+    ("draw_key", LongType()),
+    ("n", LongType()),
+    ("matrix_scale", DoubleType()),
+    ("matrix_shift", DoubleType()),
+    ("diagonal_shift", DoubleType()),
+    ("vector_scale", DoubleType()),
+    ("vector_shift", DoubleType()),
+)
+
 TABLES: dict[str, StructType] = {
     "cell_records": CELL_RECORDS,
     "matrix_catalog": MATRIX_CATALOG,
@@ -121,4 +132,5 @@ TABLES: dict[str, StructType] = {
     "product_requests": PRODUCT_REQUESTS,
     "cell_updates": CELL_UPDATES,
     "random_specs": RANDOM_SPECS,
+    "system_specs": SYSTEM_SPECS,
 }
