@@ -83,15 +83,16 @@ class SuffixAutomaton:
 
 
 def segments(hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Cut a text's windows of ``length`` words into segments: anchor, content hash, first window and number of windows.
+    """Cut a text's windows of ``length`` words into segments: anchor, content hash, first window, number of windows and whether it repeats one.
 
     A window's anchor is the least hash among its n-grams, so equal windows have
     equal anchors wherever they stand.  Neighbouring windows mostly share their
-    anchor; such a run is one segment.
+    anchor; such a run is one segment.  Where words repeat periodically, a single
+    segment can hold the same window several times.
     """
     n = len(hashes)
     if n < length:
-        return (np.zeros(0, np.int64),) * 4
+        return (*(np.zeros(0, np.int64),) * 4, np.zeros(0, bool))
     prints = Fingerprints(hashes)
     gram = min(ANCHOR_WORDS, length)
     at = np.arange(n - gram + 1)
@@ -108,7 +109,13 @@ def segments(hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         starts = np.concatenate([np.arange(a, a + size, MAX_WINDOWS) for a, size in zip(starts, sizes)])
         sizes = np.diff(np.concatenate((starts, [len(least)])))
     content = prints.of(starts, starts + sizes + length - 1)
-    return least[starts].view(np.int64), content.view(np.int64), starts, sizes
+
+    windows, segment = prints.of(at[: len(least)], at[: len(least)] + length), np.repeat(np.arange(len(starts)), sizes)
+    order = np.argsort(windows, kind="stable")
+    equal = np.flatnonzero(windows[order[1:]] == windows[order[:-1]])
+    before, after = segment[order[equal]], segment[order[equal + 1]]
+    repeats = np.isin(np.arange(len(starts)), before[before == after])
+    return least[starts].view(np.int64), content.view(np.int64), starts, sizes, repeats
 
 
 def _text_key(text: Column) -> list[Column]:
@@ -120,10 +127,10 @@ def _all_segments(texts: DataFrame, length: int) -> DataFrame:
     def convert(read: dict[str, list]) -> dict:
         parts = [segments(word_hashes(text), length) for text in read["text"]]
         sizes = [len(p[0]) for p in parts]
-        made = {name: np.concatenate([p[i] for p in parts]) for i, name in enumerate(("anchor", "content", "start", "windows"))}
+        made = {name: np.concatenate([p[i] for p in parts]) for i, name in enumerate(("anchor", "content", "start", "windows", "repeats"))}
         return made | {k: np.repeat(np.array(read[k], np.int64), sizes) for k in ("k1", "k2")}
 
-    return map_columns(texts, convert, "anchor long, content long, k1 long, k2 long, start int, windows int")
+    return map_columns(texts, convert, "anchor long, content long, k1 long, k2 long, start int, windows int, repeats boolean")
 
 
 def _contents(texts: DataFrame, length: int) -> DataFrame:
@@ -201,18 +208,19 @@ def repeated_windows(docs: DataFrame, length: int, text_col: str = "text") -> Da
 
     Every window belongs to the corpus shard of its anchor, which holds all its
     other occurrences too, so a document's segments meet only automata that can
-    match them.  Anchors that occur once are dropped before any automaton, and
+    match them.  Anchors of a single segment without equal windows are dropped before any automaton, and
     segments that recur as a whole enter one with their number of occurrences.
     """
     texts = docs.where(F.col(text_col).isNotNull()).select(*_text_key(F.col(text_col)), F.col(text_col).cast("binary").alias("text"))
     every = saved(_all_segments(texts, length), "segments")
-    several = saved(every.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
+    repeats = F.bool_or("repeats").alias("repeats")
+    several = saved(every.groupBy("anchor").agg(F.count("*").alias("n"), repeats).where("n > 1 OR repeats").select("anchor"), "anchors")
     found = saved(every.join(several, "anchor"), "segments")
 
     place = F.struct("k1", "k2", "start", "windows")
     # Both are saved so that the join below can split an anchor with very many contents.
-    kinds = saved(found.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(place).alias("place")), "contents")
-    contexts = saved(kinds.groupBy("anchor").agg(F.count("*").alias("contexts")).where("contexts > 1"), "contexts")
+    kinds = saved(found.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(place).alias("place"), repeats), "contents")
+    contexts = saved(kinds.groupBy("anchor").agg(F.count("*").alias("contexts"), repeats).where("contexts > 1 OR repeats").drop("repeats"), "contexts")
     mixed = kinds.join(contexts, "anchor").select("anchor", "content", "times", "place.*", (F.col("contexts") > MAX_CONTEXTS).alias("crowded"))
     wanted = mixed.groupBy("k1", "k2").agg(F.collect_list(F.struct("anchor", "content", "times", "start", "windows", "crowded")).alias("wanted"))
     parts = saved(_contents(texts.dropDuplicates(["k1", "k2"]).join(wanted, ["k1", "k2"]).select("text", "wanted"), length), "contents")

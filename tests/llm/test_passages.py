@@ -48,6 +48,15 @@ def test_words_of_repeated_windows_go(spark, monkeypatch, contexts):
     assert sorted(map(tuple, got), key=str) == brute_force(rows, 35)
 
 
+def test_periodic_words_repeat_windows_within_one_segment(spark):
+    words = lambda name, many: [f"{name}{i}" for i in range(many)]
+    texts = [["a"] * 36, ["b"] * 35 + ["c"], words("d", 3) * 13, words("e", 60) + words("f", 20) * 3 + words("g", 60), words("h", 90)]
+    rows = [(i, " ".join(text), None) for i, text in enumerate(texts)]
+    got = passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), 35).collect()
+    assert [row["n_removed"] for row in sorted(got)] == [36, 0, 39, 60, 0]
+    assert sorted(map(tuple, got), key=str) == brute_force(rows, 35)
+
+
 def test_empty_table(spark):
     assert passages.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
 
