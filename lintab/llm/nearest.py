@@ -93,7 +93,8 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, pivots: int = PIVOTS)
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
     left = asked.select(F.col("block").alias("a"), each(blocks).alias("b"), F.struct("ids", "x", "far").alias("q"))
     right = among.select(each(ask_blocks).alias("a"), F.col("block").alias("b"), F.struct("ids", "x", "far").alias("c"))
-    pairs = left.join(right, ["a", "b"]).select("q", "c")
+    # Broadcasting one side would gather the copies of all its blocks in the driver.
+    pairs = left.hint("merge").join(right, ["a", "b"]).select("q", "c")
 
     def unpack(block: dict) -> tuple:
         ids = np.frombuffer(block["ids"], np.int64)

@@ -63,6 +63,15 @@ def test_top_k_is_exact(spark, monkeypatch):
     assert nearest.top_k(spark.createDataFrame([], "id long, vector array<double>"), F.col("id") > 0).collect() == []
 
 
+def test_copies_of_vector_blocks_are_not_broadcast(spark, monkeypatch):
+    plans = []
+    convert = nearest.map_columns
+    monkeypatch.setattr(nearest, "map_columns", lambda df, *rest, **options: plans.append(df._jdf.queryExecution().executedPlan().toString()) or convert(df, *rest, **options))
+    rows = [(i, [float(i), 1.0]) for i in range(50)]
+    assert nearest.top_k(spark.createDataFrame(rows, "id long, vector array<double>"), F.col("id") % 10 == 0, k=2).count() == 10
+    assert len(plans) == 1 and "Join" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_fingerprint_classes(spark):
     draw = random.Random(4)
     base = " ".join(f"w{draw.randrange(999)}" for _ in range(400))
