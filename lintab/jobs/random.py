@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintab.operators.generate import random_matrices, random_spd_matrices, random_vectors
-from lintab.plans.cg import cg_solve_many, factored_product, true_residual_norms
+from lintab.plans.cg import cg_solve_many, true_residual_norms
 from lintab.session import new_work_dir
 from lintab.sources.cells import normalized_kind
 from lintab.sources.tables import read_table
@@ -89,6 +88,13 @@ def random_system_factors(specs: DataFrame) -> DataFrame:
     return drawn.select("spec_id", "row_idx", "col_idx", "val", "weight").union(ones).union(units).withColumnRenamed("spec_id", "matrix_id")
 
 
+def factored_cells(factors: DataFrame) -> DataFrame:
+    """``[[0, N·W], [Nᵀ, 0]]``, whose square holds ``N·W·Nᵀ``; column key ``j`` of ``N`` becomes ``-2 - j``."""
+    column = -2 - F.col("col_idx")
+    there = factors.select("matrix_id", "row_idx", column.alias("col_idx"), (F.col("val") * F.col("weight")).alias("val"))
+    return there.union(factors.select("matrix_id", column, "row_idx", "val"))
+
+
 def solve_random_systems(specs: DataFrame) -> DataFrame:
     """``spec_id, n, status, iterations, residual_norm`` of the random system of every spec with unknowns.
 
@@ -100,20 +106,15 @@ def solve_random_systems(specs: DataFrame) -> DataFrame:
     specs = specs.where("n >= 1")
     random_system_factors(specs).write.parquet(os.path.join(root, "factors"))
     random_vectors(specs, ["spec_id"], scale="vector_scale", shift="vector_shift").withColumnRenamed("spec_id", "sid").write.parquet(os.path.join(root, "rhs"))
-    factors = spark.read.parquet(os.path.join(root, "factors")).persist(StorageLevel.MEMORY_AND_DISK)
+    factors = spark.read.parquet(os.path.join(root, "factors"))
     rhs = spark.read.parquet(os.path.join(root, "rhs"))
     systems = specs.select(F.col("spec_id").alias("sid"), F.col("spec_id").alias("matrix_id"), F.lit(DEMO_TOL).alias("tol"), F.lit(DEMO_MAX_ITER).alias("max_iter"))
-    product = factored_product(factors)
-    try:
-        no_cells = spark.createDataFrame([], "matrix_id long, row_idx long, col_idx long, val double")
-        result = cg_solve_many(systems, no_cells, rhs, state_dir=os.path.join(root, "solve"), product=product)
-        found = product(result.solution.select("sid", F.col("sid").alias("mid"), "idx", F.col("x").alias("p")), None)
-        off = F.coalesce("ap", F.lit(0.0)) - F.col("val")
-        norms = rhs.join(found, ["sid", "idx"], "left").groupBy("sid").agg(F.sqrt(F.sum(off * off)).alias("residual_norm"))
-        norms.write.parquet(os.path.join(root, "norms"))
-    finally:
-        factors.unpersist()
-    norms = spark.read.schema("sid long, residual_norm double").parquet(os.path.join(root, "norms"))
+    result = cg_solve_many(systems, factored_cells(factors), rhs, state_dir=os.path.join(root, "solve"), factored=True)
+    x = result.solution.select(F.col("sid").alias("matrix_id"), F.col("idx").alias("row_idx"), "x")
+    inner = factors.join(x, ["matrix_id", "row_idx"]).groupBy("matrix_id", "col_idx").agg(F.sum(F.col("val") * F.col("weight") * F.col("x")).alias("q"))
+    found = factors.join(inner, ["matrix_id", "col_idx"]).groupBy(F.col("matrix_id").alias("sid"), F.col("row_idx").alias("idx")).agg(F.sum(F.col("val") * F.col("q")).alias("ax"))
+    off = F.coalesce("ax", F.lit(0.0)) - F.col("val")
+    norms = rhs.join(found, ["sid", "idx"], "left").groupBy("sid").agg(F.sqrt(F.sum(off * off)).alias("residual_norm"))
     told = result.status.join(norms, "sid").withColumnRenamed("sid", "spec_id").join(specs.select("spec_id", "n"), "spec_id")
     return told.select("spec_id", F.col("n").cast("long"), "status", F.col("iterations").cast("int"), "residual_norm")
 
