@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lintab.jobs import solves
 from lintab.jobs.sql import sql_text
+from lintab.plans import blocks
 from lintab.plans.cg import cg_solve, cg_solve_many
 
 
@@ -170,7 +171,8 @@ def _solution(result) -> dict[int, float]:
     return {r.idx: r.x for r in result.solution.collect()}
 
 
-def test_hub_salting_keeps_the_recurrence(spark):
+def test_hub_salting_keeps_the_recurrence(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "WHOLE_BLOCKS", 0)
     a, b, dense, bv = _laplacian(spark, 30, hub=True)
     # A tolerance far from every r·r of the run, so round-off cannot move the stopping step.
     *_, trace, _ = dense_cg(dense, bv, np.zeros(30), 0.0, 25)
